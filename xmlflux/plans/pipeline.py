@@ -1,0 +1,43 @@
+"""Conversion jobs composed from the stages: one job, or every configured job in one pass."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from xmlflux.operators.convert import convert
+from xmlflux.operators.jobs import assign_jobs
+from xmlflux.operators.route import publish_rows
+from xmlflux.sources.config import ConfigTables, Job, start_job, start_jobs
+from xmlflux.sources.tables import messages
+
+
+@dataclass
+class Run:
+    """A started conversion over a set of records: the jobs and their per-record results."""
+
+    jobs: list[Job]
+    not_started: list[tuple]
+    converted: DataFrame
+
+    def published(self, with_job: bool = False) -> DataFrame:
+        return publish_rows(self.converted, self.jobs, with_job=with_job)
+
+
+def run_job(spark: SparkSession, data_dir: str, job: str, records: DataFrame | None = None) -> Run:
+    """Start one job (refusing when its checks fail) and convert its subscribed records."""
+    started = start_job(ConfigTables(spark, data_dir), job)
+    source = messages(spark, data_dir) if records is None else records
+    return Run([started], [], convert(assign_jobs(source, [started]), [started]))
+
+
+def run_all_jobs(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> Run:
+    """Start every job that passes its checks and convert all of them over one scan."""
+    jobs, failed = start_jobs(ConfigTables(spark, data_dir))
+    source = messages(spark, data_dir) if records is None else records
+    if not jobs:
+        empty = source.limit(0).withColumn("job", F.lit(None).cast("string"))
+        return Run([], failed, empty)
+    return Run(jobs, failed, convert(assign_jobs(source, jobs), jobs))

@@ -32,6 +32,18 @@ DOCTYPE_MESSAGE = "org.xml.sax.SAXException: document type declarations are not
 ERROR_TYPE = "array<struct<stage:string,code:string,message:string>>"
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst may copy a projected expression into a filter pushed below it, or into several
+    consumers when projections collapse; for an XML parse that multiplies the work. Producing
+    the columns through a one-element ``inline`` generator fences them: nothing is pushed or
+    collapsed through it, and it stays inside whole-stage code generation.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def decode_text(b: Column) -> Column:
     """UTF-8 text of bytes; each ill-formed sequence becomes U+FFFD. Null stays null."""
     return F.make_valid_utf8(b.cast("string"))
@@ -70,7 +82,7 @@ def validate(decoded: DataFrame, jobs: list[Job]) -> DataFrame:
         .otherwise(jvm.validate(per_job(jobs, lambda j: F.lit(j.xsd)), text))
     )
     return (
-        decoded.withColumn("_v", result)
+        computed_once(decoded, _v=result)
         .withColumns({
             "v_reason": F.col("_v.reason"),
             "v_message": F.col("_v.message"),
@@ -97,7 +109,7 @@ def transform(validated: DataFrame, jobs: list[Job], all_records: bool = False)
         result = F.when(F.col("is_valid"), jvm.transform(per_job(jobs, lambda j: F.lit(j.xslt)), text))
     applied = F.col("is_valid") | F.lit(all_records)
     return (
-        validated.withColumn("_t", result)
+        computed_once(validated, _t=result)
         .withColumns({
             "t_failed": F.when(applied, F.col("_t.message").isNotNull()),
             "t_message": F.col("_t.message"),
@@ -113,7 +125,7 @@ def reaches_bind() -> Column:
 
 def flatten(transformed: DataFrame) -> DataFrame:
     """The result's root children as ordered (name, text) pairs, for records going to binding."""
-    return transformed.withColumn("pairs", F.when(reaches_bind(), jvm.flatten(F.col("transformed"))))
+    return computed_once(transformed, pairs=F.when(reaches_bind(), jvm.flatten(F.col("transformed"))))
 
 
 def field_value(pairs: Column, name: str) -> Column:
@@ -163,7 +175,7 @@ def bind(flattened: DataFrame, jobs: list[Job]) -> DataFrame:
     """
     reached = reaches_bind()
     return (
-        flattened.withColumn("values", F.when(reached, per_job(jobs, lambda j: _bind_values(j.output_schema))))
+        computed_once(flattened, values=F.when(reached, per_job(jobs, lambda j: _bind_values(j.output_schema))))
         .withColumn("_b", F.when(reached, per_job(jobs, lambda j: _bind_check(j.output_schema))))
         .withColumns({"b_code": F.col("_b.code"), "b_message": F.col("_b.message")})
         .drop("_b")

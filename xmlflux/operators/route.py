@@ -117,6 +117,12 @@ ROUTED_COLUMNS = [
 ]
 
 
+def route_rows(converted: DataFrame, jobs: list[Job], extra: list | None = None) -> DataFrame:
+    """Published rows without their encoded value, for reports; one per (record, destination)."""
+    routed = destination_columns(routes(converted), jobs)
+    return routed.select("job", "route", *ROUTED_COLUMNS, *(extra or [])).distinct()
+
+
 def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False) -> DataFrame:
     """Every published row: destination, source position, key, failure and framed value.
 

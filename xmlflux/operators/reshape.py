@@ -30,8 +30,9 @@ POSITION_SCHEMA = (
 )
 
 
-def xpath_fields(text: Column, paths: dict[str, str], valid: Column = F.col("is_valid")) -> list[Column]:
+def xpath_fields(text: Column, paths: dict[str, str], valid: Column | None = None) -> list[Column]:
     """One string column per field: the path's string-value for valid documents, else null."""
+    valid = F.col("is_valid") if valid is None else valid
     return [F.when(valid, F.xpath_string(text, F.lit(p))).alias(name) for name, p in paths.items()]
 
 

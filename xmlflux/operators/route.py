@@ -22,8 +22,9 @@ def original_key(key_text: Column) -> Column:
     return F.coalesce(key_text, F.lit(""))
 
 
-def record_struct(job: Job, values: Column = F.col("values")) -> Column:
+def record_struct(job: Job, values: Column | None = None) -> Column:
     """The bound field values as a struct in schema field order."""
+    values = F.col("values") if values is None else values
     return F.struct(*[values[i].alias(f.name) for i, f in enumerate(job.output_schema.fields)])
 
 
@@ -105,22 +106,24 @@ def encoded_value(jobs: list[Job]) -> Column:
     return frame(F.col("schema_id"), per_job(jobs, body))
 
 
-ROUTED_COLUMNS = [
-    "dest_topic",
-    F.col("topic").alias("src_topic"),
-    F.col("partition").alias("src_partition"),
-    F.col("offset").alias("src_offset"),
-    F.col("key_text").alias("key"),
-    "stage",
-    "code",
-    "schema_id",
-]
+def routed_columns() -> list[Column]:
+    """Columns of a published row besides its value: destination, source position, key, failure."""
+    return [
+        F.col("dest_topic"),
+        F.col("topic").alias("src_topic"),
+        F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"),
+        F.col("key_text").alias("key"),
+        F.col("stage"),
+        F.col("code"),
+        F.col("schema_id"),
+    ]
 
 
 def route_rows(converted: DataFrame, jobs: list[Job], extra: list | None = None) -> DataFrame:
     """Published rows without their encoded value, for reports; one per (record, destination)."""
     routed = destination_columns(routes(converted), jobs)
-    return routed.select("job", "route", *ROUTED_COLUMNS, *(extra or [])).distinct()
+    return routed.select("job", "route", *routed_columns(), *(extra or [])).distinct()
 
 
 def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False) -> DataFrame:
@@ -131,5 +134,5 @@ def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False)
     are never shuffled, and a hot group of copies collapses in the map-side partial aggregate.
     """
     routed = destination_columns(routes(converted), jobs)
-    cols = (["job"] if with_job else []) + ROUTED_COLUMNS + [encoded_value(jobs).alias("value")]
+    cols = (["job"] if with_job else []) + routed_columns() + [encoded_value(jobs).alias("value")]
     return routed.select(*cols).distinct()

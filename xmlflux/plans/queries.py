@@ -28,8 +28,11 @@ ACCOUNTS_JOB = "accounts-convert"
 POSITIONS_JOB = "positions-convert"
 COMPACTED_TOPIC = "accounts"
 RECORD = ["topic", "partition", "offset"]
-SOURCE = [F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-          F.col("offset").alias("src_offset")]
+
+
+def _source() -> list:
+    return [F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+            F.col("offset").alias("src_offset")]
 
 
 def _job_records(spark: SparkSession, data_dir: str, job: str) -> tuple[config.Job, DataFrame]:
@@ -146,7 +149,7 @@ def reshape_xpath(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) ->
 
 def holdings_long_form(spark: SparkSession, data_dir: str, job: str = POSITIONS_JOB) -> DataFrame:
     _, validated = _validated(spark, data_dir, job)
-    return explode_holdings(validated).select(*SOURCE, "pos", "account", "as_of", "code", "units").distinct()
+    return explode_holdings(validated).select(*_source(), "pos", "account", "as_of", "code", "units").distinct()
 
 
 # --- error and output records -----------------------------------------------------------------
@@ -188,14 +191,14 @@ def error_reason_text(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 def output_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
     run = _run(spark, data_dir, job)
     out = run.converted.where(F.col("stage").isNull())
-    return out.select(F.col("key_text").alias("key"), *SOURCE, route.record_struct(run.jobs[0]).alias("record")).distinct()
+    return out.select(F.col("key_text").alias("key"), *_source(), route.record_struct(run.jobs[0]).alias("record")).distinct()
 
 
 def _output_bodies(run: Run) -> DataFrame:
     job = run.jobs[0]
     values = [F.col("values")[i] for i in range(len(job.output_schema.fields))]
     return run.converted.where(F.col("stage").isNull()).select(
-        *SOURCE, encode_record(values, job.output_schema).alias("body"))
+        *_source(), encode_record(values, job.output_schema).alias("body"))
 
 
 def encode_avro(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
@@ -239,7 +242,7 @@ def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
         "message": F.col("v_message"),
     })
     routed = route.destination_columns(route.routes(converted), [started])
-    return routed.select(*route.ROUTED_COLUMNS, route.encoded_value([started]).alias("value")).distinct()
+    return routed.select(*route.routed_columns(), route.encoded_value([started]).alias("value")).distinct()
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from xmlflux.operators.convert import convert
 from xmlflux.operators.jobs import assign_jobs
-from xmlflux.operators.route import destination_columns, encoded_value, routes, ROUTED_COLUMNS
+from xmlflux.operators.route import destination_columns, encoded_value, routes, routed_columns
 from xmlflux.sources.config import ConfigTables, start_job, start_jobs
 from xmlflux.sources.tables import MESSAGE_SCHEMA
 
@@ -38,7 +38,7 @@ def published_stream(stream: DataFrame, spark: SparkSession, config_dir: str, jo
     tables = ConfigTables(spark, config_dir)
     jobs = [start_job(tables, job)] if job else start_jobs(tables)[0]
     routed = destination_columns(routes(convert(assign_jobs(stream, jobs), jobs)), jobs)
-    cols = ["job", *ROUTED_COLUMNS, "timestamp", encoded_value(jobs).alias("value")]
+    cols = ["job", *routed_columns(), "timestamp", encoded_value(jobs).alias("value")]
     return routed.select(*cols)
 
 

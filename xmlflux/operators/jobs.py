@@ -45,3 +45,20 @@ def assign_jobs(records: DataFrame, jobs: list[Job]) -> DataFrame:
         cond = F.col("topic") == F.lit(t)
         names = F.when(cond, arr) if names is None else names.when(cond, arr)
     return subscribed.withColumn("job", F.explode(names))
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound, and a small dump stored as one row group scans as a single task. Only
+    then are the rows hash-partitioned by their record identity, which spreads them evenly
+    whatever the keys, and lets the final de-duplication of published rows reuse the
+    partitioning instead of shuffling again. Large inputs scan in many partitions and are left
+    as they are.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(2 * cores, "topic", "partition", "offset")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlflux.operators.convert import convert
-from xmlflux.operators.jobs import assign_jobs
+from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
 from xmlflux.operators.route import publish_rows
 from xmlflux.sources.config import ConfigTables, Job, start_job, start_jobs
 from xmlflux.sources.tables import messages
@@ -30,7 +30,7 @@ def run_job(spark: SparkSession, data_dir: str, job: str, records: DataFrame | N
     """Start one job (refusing when its checks fail) and convert its subscribed records."""
     started = start_job(ConfigTables(spark, data_dir), job)
     source = messages(spark, data_dir) if records is None else records
-    return Run([started], [], convert(assign_jobs(source, [started]), [started]))
+    return Run([started], [], convert(spread_for_parsing(assign_jobs(source, [started])), [started]))
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> Run:
@@ -40,4 +40,4 @@ def run_all_jobs(spark: SparkSession, data_dir: str, records: DataFrame | None =
     if not jobs:
         empty = source.limit(0).withColumn("job", F.lit(None).cast("string"))
         return Run([], failed, empty)
-    return Run(jobs, failed, convert(assign_jobs(source, jobs), jobs))
+    return Run(jobs, failed, convert(spread_for_parsing(assign_jobs(source, jobs)), jobs))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xmlflux.functions.avro import encode_record, frame
 from xmlflux.operators import convert as stages
 from xmlflux.operators import route
-from xmlflux.operators.jobs import assign_jobs
+from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
 from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings, xpath_fields
 from xmlflux.plans import log, reports
 from xmlflux.plans.pipeline import Run, run_all_jobs, run_job
@@ -37,7 +37,7 @@ def _source() -> list:
 
 def _job_records(spark: SparkSession, data_dir: str, job: str) -> tuple[config.Job, DataFrame]:
     started = config.start_job(ConfigTables(spark, data_dir), job)
-    return started, assign_jobs(messages(spark, data_dir), [started])
+    return started, spread_for_parsing(assign_jobs(messages(spark, data_dir), [started]))
 
 
 # --- configuration ----------------------------------------------------------------------------
@@ -285,7 +285,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
     records = assign_jobs(messages(spark, data_dir), [started])
     resumed = records.join(commits, ["topic", "partition"], "left").where(
         F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed")
-    run = Run([started], [], stages.convert(resumed, [started]))
+    run = Run([started], [], stages.convert(spread_for_parsing(resumed), [started]))
     out_root = scratch_path(spark, "resume-from-commits")
     published = run.published()
     published.write.mode("overwrite").partitionBy("dest_topic").parquet(out_root + "/published")

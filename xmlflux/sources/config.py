@@ -49,21 +49,13 @@ def load_job_config(job_properties: DataFrame) -> DataFrame:
     Values are kept exactly. ``topics`` splits ``input-topics`` at every comma, keeping empty
     and space-padded pieces as they are.
     """
-    latest = (
-        job_properties.dropDuplicates(["job", "line"])
-        .groupBy("job", "name")
-        .agg(F.max_by("value", "line").alias("value"))
-    )
-    wanted = ["input-topics", *PROPERTY_COLUMNS]
-    pivoted = latest.where(F.col("name").isin(wanted)).groupBy("job").agg(
-        F.max(F.when(F.col("name") == "input-topics", F.col("value"))).alias("input_topics"),
-        *[F.max(F.when(F.col("name") == p, F.col("value"))).alias(c) for p, c in PROPERTY_COLUMNS.items()],
-    )
-    jobs = job_properties.select("job").distinct()
-    return jobs.join(pivoted, "job", "left").select(
-        "job",
-        F.when(F.col("input_topics").isNotNull(), F.split(F.col("input_topics"), ",", -1)).alias("topics"),
-        *PROPERTY_COLUMNS.values(),
+    def latest(prop: str):
+        return F.max(F.when(F.col("name") == prop, F.struct("line", "value")))["value"]
+
+    # copies of a (job, line) are identical, so the highest line's value needs no de-duplication
+    return job_properties.groupBy("job").agg(
+        F.when(latest("input-topics").isNotNull(), F.split(latest("input-topics"), ",", -1)).alias("topics"),
+        *[latest(p).alias(c) for p, c in PROPERTY_COLUMNS.items()],
     )
 
 
@@ -91,7 +83,10 @@ def registry_coverage(tables: ConfigTables) -> DataFrame:
     written schema as JSON. ``schema_id`` is set only when exactly one id matches;
     ``latest_id`` is the id of the subject's highest version.
     """
-    config = load_job_config(tables.job_properties)
+    return _coverage(tables, load_job_config(tables.job_properties))
+
+
+def _coverage(tables: ConfigTables, config: DataFrame) -> DataFrame:
     dests = _destinations(config)
     files = tables.schema_files.select(
         "path", canonical_json(F.col("content")).alias("written_json"))
@@ -120,8 +115,16 @@ def check_job_startup(tables: ConfigTables) -> DataFrame:
 
     MISSING_PROPERTY, MISSING_FILE, BAD_XSD, BAD_STYLESHEET, BAD_AVRO_SCHEMA, NO_SCHEMA_ID.
     """
-    spark = tables.spark
-    jvm.ensure_registered(spark)
+    return _startup(tables).select("job", "ok", "reason", "detail")
+
+
+def _startup(tables: ConfigTables) -> DataFrame:
+    """Per job: its configuration, the start-up verdict, artefact texts and destination ids.
+
+    Everything a job needs to start comes out of this one query, so starting a job costs one
+    pass over the configuration tables.
+    """
+    jvm.ensure_registered(tables.spark)
     config = load_job_config(tables.job_properties)
     missing_prop = F.coalesce(*[
         F.when(F.col("topics").isNull() if p == "input-topics" else F.col(PROPERTY_COLUMNS[p]).isNull(), F.lit(p))
@@ -131,29 +134,33 @@ def check_job_startup(tables: ConfigTables) -> DataFrame:
         F.struct(F.lit(1).alias("ord"), F.lit("xsd").alias("kind"), F.col("xsd_file").alias("path")),
         F.struct(F.lit(2).alias("ord"), F.lit("xslt").alias("kind"), F.col("xsl_file").alias("path")),
         F.struct(F.lit(3).alias("ord"), F.lit("avsc").alias("kind"), F.col("avro_file").alias("path")),
+        F.struct(F.lit(4).alias("ord"), F.lit("bundled").alias("kind"), F.lit(VALIDATION_ERROR_SCHEMA_PATH).alias("path")),
+        F.struct(F.lit(5).alias("ord"), F.lit("bundled").alias("kind"), F.lit(DEAD_LETTER_SCHEMA_PATH).alias("path")),
     )
     artefacts = (
         config.select("job", F.inline(files))
         .where(F.col("path").isNotNull())
         .join(tables.schema_files.select("path", "content"), "path", "left")
-        .withColumn("problem", F.when(F.col("content").isNotNull(),
+        .withColumn("problem", F.when(F.col("content").isNotNull() & (F.col("ord") <= 3),
                                       jvm.artefact_problem(F.col("kind"), F.col("content"))))
     )
     file_checks = artefacts.groupBy("job").agg(
-        F.min(F.when(F.col("content").isNull(), F.struct("ord", "path"))).alias("missing"),
+        F.min(F.when(F.col("content").isNull() & (F.col("ord") <= 3), F.struct("ord", "path"))).alias("missing"),
         F.min(F.when(F.col("problem").isNotNull(), F.struct("ord", "path", "problem"))).alias("bad"),
+        *[F.max(F.when(F.col("ord") == i, F.col("content"))).alias(name)
+          for i, name in enumerate(["xsd", "xslt", "avsc", "ve_avsc", "dl_avsc"], start=1)],
     )
-    ids = registry_coverage(tables).groupBy("job").agg(
-        F.min(F.when(F.col("ids") != 1, F.col("subject"))).alias("no_id_subject"))
-    bad_reason = {1: "BAD_XSD", 2: "BAD_STYLESHEET", 3: "BAD_AVRO_SCHEMA"}
-    checked = config.join(file_checks, "job", "left").join(ids, "job", "left").select(
-        "job",
-        missing_prop.alias("missing_prop"),
-        F.col("missing.path").alias("missing_path"),
-        F.col("bad.ord").alias("bad_ord"),
-        F.concat_ws(": ", F.col("bad.path"), F.col("bad.problem")).alias("bad_detail"),
-        F.col("no_id_subject"),
+    ids = _coverage(tables, config).groupBy("job").agg(
+        F.min(F.when(F.col("ids") != 1, F.col("subject"))).alias("no_id_subject"),
+        *[F.max(F.when(F.col("destination") == d, F.col("schema_id"))).alias(f"{d}_id") for d in DESTINATIONS],
     )
+    checked = config.join(file_checks, "job", "left").join(ids, "job", "left").withColumns({
+        "missing_prop": missing_prop,
+        "missing_path": F.col("missing.path"),
+        "bad_ord": F.col("bad.ord"),
+        "bad_detail": F.concat_ws(": ", F.col("bad.path"), F.col("bad.problem")),
+    })
+    bad_reason = {1: "BAD_XSD", 2: "BAD_STYLESHEET", 3: "BAD_AVRO_SCHEMA"}
     reason = (
         F.when(F.col("missing_prop").isNotNull(), F.lit("MISSING_PROPERTY"))
         .when(F.col("missing_path").isNotNull(), F.lit("MISSING_FILE"))
@@ -169,7 +176,11 @@ def check_job_startup(tables: ConfigTables) -> DataFrame:
         .when(F.col("no_id_subject").isNotNull(),
               F.concat(F.lit("subject "), F.col("no_id_subject"), F.lit(" has no single id for the written schema")))
     )
-    return checked.select("job", reason.isNull().alias("ok"), reason.alias("reason"), detail.alias("detail"))
+    return checked.select(
+        "job", reason.isNull().alias("ok"), reason.alias("reason"), detail.alias("detail"),
+        "topics", "output_topic", "validation_error_topic", "dead_letter_topic",
+        "xsd", "xslt", "avsc", "ve_avsc", "dl_avsc", *[f"{d}_id" for d in DESTINATIONS],
+    )
 
 
 @dataclass(frozen=True)
@@ -203,42 +214,31 @@ def start_jobs(tables: ConfigTables, names: list[str] | None = None) -> tuple[li
     Returns the started jobs and (job, reason, detail) for each job that cannot start. Only the
     configuration rows of these jobs reach the driver.
     """
-    checks = check_job_startup(tables)
+    startup = _startup(tables)
     if names is not None:
-        checks = checks.where(F.col("job").isin(names))
-    status = checks.collect()
+        startup = startup.where(F.col("job").isin(names))
+    status = startup.collect()
     failed = [(r.job, r.reason, r.detail) for r in status if not r.ok]
-    ok_names = [r.job for r in status if r.ok]
     if names is not None:
         failed += [(n, "UNKNOWN_JOB", "no property lines") for n in names if n not in {r.job for r in status}]
-    if not ok_names:
-        return [], failed
-    config = {r.job: r for r in load_job_config(tables.job_properties).where(F.col("job").isin(ok_names)).collect()}
-    paths = {VALIDATION_ERROR_SCHEMA_PATH, DEAD_LETTER_SCHEMA_PATH}
-    for r in config.values():
-        paths |= {r.xsd_file, r.xsl_file, r.avro_file}
-    contents = {r.path: r.content for r in
-                tables.schema_files.where(F.col("path").isin(sorted(paths))).select("path", "content").collect()}
-    ids = {(r.job, r.destination): r.schema_id for r in
-           registry_coverage(tables).where(F.col("job").isin(ok_names)).collect()}
-    jobs = []
-    for name in ok_names:
-        c = config[name]
-        jobs.append(Job(
-            name=name,
-            topics=tuple(c.topics),
-            xsd=contents[c.xsd_file],
-            xslt=contents[c.xsl_file],
-            output_schema=parse_record_schema(contents[c.avro_file]),
-            validation_error_schema=parse_record_schema(contents[VALIDATION_ERROR_SCHEMA_PATH]),
-            dead_letter_schema=parse_record_schema(contents[DEAD_LETTER_SCHEMA_PATH]),
-            output_topic=c.output_topic,
-            validation_error_topic=c.validation_error_topic,
-            dead_letter_topic=c.dead_letter_topic,
-            output_schema_id=ids[(name, "output")],
-            validation_error_schema_id=ids[(name, "validation_error")],
-            dead_letter_schema_id=ids[(name, "dead_letter")],
-        ))
+    jobs = [
+        Job(
+            name=r.job,
+            topics=tuple(r.topics),
+            xsd=r.xsd,
+            xslt=r.xslt,
+            output_schema=parse_record_schema(r.avsc),
+            validation_error_schema=parse_record_schema(r.ve_avsc),
+            dead_letter_schema=parse_record_schema(r.dl_avsc),
+            output_topic=r.output_topic,
+            validation_error_topic=r.validation_error_topic,
+            dead_letter_topic=r.dead_letter_topic,
+            output_schema_id=r.output_id,
+            validation_error_schema_id=r.validation_error_id,
+            dead_letter_schema_id=r.dead_letter_id,
+        )
+        for r in status if r.ok
+    ]
     return jobs, failed
 
 

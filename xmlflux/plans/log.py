@@ -8,7 +8,7 @@ which keeps a hot key or a hot group of copies from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlflux.functions import jvm
@@ -93,8 +93,9 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         F.sum("kn").alias("n"),
         F.min(F.when(F.col("key").isNotNull(), F.struct((-F.col("kn")).alias("neg_n"), F.col("key")))).alias("top"),
     )
-    topic_total = per_part.groupBy("topic").agg(F.sum("n").alias("topic_n"))
-    return per_part.join(topic_total, "topic").select(
+    # one row per broker partition, so a window per topic stays small
+    topic_n = F.sum("n").over(Window.partitionBy("topic"))
+    return per_part.withColumn("topic_n", topic_n).select(
         "topic", "partition", F.col("n").cast("long").alias("n"),
         (F.col("n") / F.col("topic_n")).cast("double").alias("share"),
         decode_text(F.col("top.key")).alias("top_key"),
@@ -106,8 +107,10 @@ def producer_resends(messages: DataFrame) -> DataFrame:
     """Runs of two or more records with equal key and value at consecutive offsets of a partition.
 
     Keys compare null-safe; values must be non-null and equal. Each record is joined to its
-    predecessor by (topic, partition, offset - 1), an evenly spread equi-join. Values compare by
-    byte length and SHA-256 digest, so payloads are not shuffled.
+    predecessor by (topic, partition, offset - 1), an evenly spread equi-join; values compare by
+    byte length and SHA-256 digest, so payloads are not shuffled. Runs are then labelled by a
+    blocked running maximum of run-start offsets and counted with map-side combine, so even a
+    run holding a large share of a partition never sits in one task.
     """
     recs = unique_records(
         messages, "key",
@@ -116,25 +119,16 @@ def producer_resends(messages: DataFrame) -> DataFrame:
     )
     prev = recs.select("topic", "partition", (F.col("offset") + 1).alias("offset"),
                        F.col("key").alias("prev_key"), F.col("digest").alias("prev_digest"))
-    # same: offsets o whose record equals the one at o - 1
-    same = (
-        recs.join(prev, RECORD_ID)
-        .where(F.col("key").eqNullSafe(F.col("prev_key")) & F.col("digest").isNotNull()
-               & (F.col("digest") == F.col("prev_digest")))
-        .select(*RECORD_ID)
-    )
-    shifted_up = same.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    shifted_down = same.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    starts = same.join(shifted_up, RECORD_ID, "left_anti").withColumn("start", F.col("offset"))
-    ends = same.join(shifted_down, RECORD_ID, "left_anti").withColumn("start", F.lit(None).cast("long"))
-    marks = starts.withColumn("is_end", F.lit(False)).unionByName(ends.withColumn("is_end", F.lit(True)))
-    # an offset can be both a start and an end; keep one row per offset with both facts
-    marks = marks.groupBy(*RECORD_ID).agg(F.max("start").alias("start"), F.max("is_end").alias("is_end"))
-    scanned = running_max(marks, ["topic", "partition"], "offset", F.col("start"), "run_start", inclusive=True)
-    return scanned.where(F.col("is_end")).select(
-        "topic", "partition",
-        (F.col("run_start") - 1).alias("first_offset"),
-        (F.col("offset") - F.col("run_start") + 2).alias("copies"),
+    same_as_prev = (F.col("prev_digest").isNotNull() & (F.col("digest") == F.col("prev_digest"))
+                    & F.col("key").eqNullSafe(F.col("prev_key")))
+    flagged = recs.join(prev, RECORD_ID, "left").select(
+        *RECORD_ID, F.when(~F.coalesce(same_as_prev, F.lit(False)), F.col("offset")).alias("starts_here"))
+    # each record belongs to the run begun by the latest record at or before it that starts one
+    runs = running_max(flagged, ["topic", "partition"], "offset", F.col("starts_here"), "run_start", inclusive=True)
+    return (
+        runs.groupBy("topic", "partition", "run_start").agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+        .select("topic", "partition", F.col("run_start").alias("first_offset"), "copies")
     )
 
 

@@ -110,3 +110,16 @@ def test_job_that_cannot_start_is_refused(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path), [message("in.a", 0, 1, "k", doc("a"))], jobs=jobs)
     with pytest.raises(JobCannotStart):
         q.convert_and_route(spark, folder, "bad")
+
+
+def test_route_metrics_are_observed_while_writing(spark, folder):
+    from pyspark.sql import Observation
+
+    from xmlflux.operators.route import observe_routes
+
+    run = run_job(spark, folder, "t-convert")
+    observation = Observation("routes")
+    observe_routes(run.published(), run.jobs, observation).write.format("noop").mode("overwrite").save()
+    observed = {k: v for k, v in observation.get.items() if v}
+    counted = {f"{r.dest_topic}|{r.stage or ''}|{r.code or ''}": r.n for r in reports.route_counts(run).collect()}
+    assert observed == counted

@@ -7,7 +7,7 @@ topic. All routes share one row shape, so a single pass writes every destination
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from xmlflux.functions.avro import encode_record, frame
@@ -136,3 +136,36 @@ def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False)
     routed = destination_columns(routes(converted), jobs)
     cols = (["job"] if with_job else []) + routed_columns() + [encoded_value(jobs).alias("value")]
     return routed.select(*cols).distinct()
+
+
+# Failure (stage, code) pairs a published row can carry, besides none for output rows.
+FAILURES = [
+    ("validate", "NULL_PAYLOAD"), ("validate", "INVALID_XML"), ("transform", "TRANSFORM_FAILED"),
+    ("bind", "NOT_XML"), ("bind", "UNKNOWN_FIELD"), ("bind", "MISSING_FIELD"), ("bind", "TYPE_MISMATCH"),
+]
+
+
+def route_metrics(jobs: list[Job]) -> list[Column]:
+    """Running counters of published rows per destination topic, stage and code.
+
+    Named ``<dest_topic>|<stage>|<code>`` (empty stage and code for output rows); they ride on
+    the job's own pass through ``DataFrame.observe`` and leave its rows unchanged.
+    """
+    metrics = {}
+    for j in jobs:
+        metrics[f"{j.output_topic}||"] = (F.col("dest_topic") == j.output_topic) & F.col("stage").isNull()
+        for stage, code in FAILURES:
+            dests = [j.dead_letter_topic] + ([j.validation_error_topic] if stage == "validate" else [])
+            for dest in dests:
+                metrics[f"{dest}|{stage}|{code}"] = (
+                    (F.col("dest_topic") == dest) & (F.col("stage") == stage) & (F.col("code") == code))
+    return [F.count_if(cond).alias(name) for name, cond in metrics.items()]
+
+
+def observe_routes(published: DataFrame, jobs: list[Job], observation: Observation | str) -> DataFrame:
+    """The same rows, with per-route counters collected while they are written.
+
+    Pass an ``Observation`` for batch runs (read ``observation.get`` after the write), or a
+    name for streaming queries (the counters appear in each progress report).
+    """
+    return published.observe(observation, *route_metrics(jobs))

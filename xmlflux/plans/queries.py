@@ -7,7 +7,7 @@ session's shared checkpoint folder and return what was written, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from xmlflux.functions.avro import encode_record, frame
@@ -288,7 +288,10 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
     run = Run([started], [], stages.convert(spread_for_parsing(resumed), [started]))
     out_root = scratch_path(spark, "resume-from-commits")
     published = run.published()
-    published.write.mode("overwrite").partitionBy("dest_topic").parquet(out_root + "/published")
+    observation = Observation("routes")
+    route.observe_routes(published, run.jobs, observation).write.mode("overwrite").partitionBy(
+        "dest_topic").parquet(out_root + "/published")
+    print(f"{job} routes: " + ", ".join(f"{k}={v}" for k, v in observation.get.items() if v))
     next_offsets = resumed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     next_offsets.select(F.lit(job).alias("group_id"), "topic", "partition", "committed_offset",
                         F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")) \

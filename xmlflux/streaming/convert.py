@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from xmlflux.operators.convert import convert
 from xmlflux.operators.jobs import assign_jobs
-from xmlflux.operators.route import destination_columns, encoded_value, routes, routed_columns
-from xmlflux.sources.config import ConfigTables, start_job, start_jobs
+from xmlflux.operators.route import destination_columns, encoded_value, observe_routes, routes, routed_columns
+from xmlflux.sources.config import ConfigTables, Job, start_job, start_jobs
 from xmlflux.sources.tables import MESSAGE_SCHEMA
 
 PUBLISHED_ID = ["dest_topic", "src_topic", "src_partition", "src_offset"]
@@ -33,10 +33,8 @@ def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def published_stream(stream: DataFrame, spark: SparkSession, config_dir: str, job: str | None) -> DataFrame:
-    """Published rows of one job (or, with ``job`` None, of every job that can start)."""
-    tables = ConfigTables(spark, config_dir)
-    jobs = [start_job(tables, job)] if job else start_jobs(tables)[0]
+def published_stream(stream: DataFrame, jobs: list[Job]) -> DataFrame:
+    """Published rows of the started jobs, with the job and the source record's time."""
     routed = destination_columns(routes(convert(assign_jobs(stream, jobs), jobs)), jobs)
     cols = ["job", *routed_columns(), "timestamp", encoded_value(jobs).alias("value")]
     return routed.select(*cols)
@@ -46,10 +44,14 @@ def start_convert_stream(stream: DataFrame, spark: SparkSession, config_dir: str
                          output_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Convert one job continuously into a Parquet folder partitioned by destination topic.
 
-    ``once`` processes everything available and stops (backfills and tests); otherwise the
+    Per-route counters of each micro-batch appear as observed metrics named "routes" in the
+    query's progress reports. ``once`` processes everything available and stops (backfills and tests); otherwise the
     query keeps running.
     """
-    rows = published_stream(stream, spark, config_dir, job).drop("job", "timestamp").dropDuplicates(PUBLISHED_ID)
+    tables = ConfigTables(spark, config_dir)
+    jobs = [start_job(tables, job)]
+    rows = published_stream(stream, jobs).drop("job", "timestamp").dropDuplicates(PUBLISHED_ID)
+    rows = observe_routes(rows, jobs, "routes")
     writer = (
         rows.writeStream.format("parquet")
         .option("path", output_path)
@@ -68,7 +70,8 @@ def start_hourly_route_counts(stream: DataFrame, spark: SparkSession, config_dir
     No watermark is set, so no record is ever dropped as late; the state is one counter per
     (job, destination, hour). Each micro-batch rewrites the complete, updated table.
     """
-    rows = published_stream(stream, spark, config_dir, None).dropDuplicates(["job", *PUBLISHED_ID])
+    jobs, _ = start_jobs(ConfigTables(spark, config_dir))
+    rows = published_stream(stream, jobs).dropDuplicates(["job", *PUBLISHED_ID])
     counts = rows.groupBy("job", "dest_topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"))
     table = counts.select("job", "dest_topic", F.col("w.start").alias("window_start"), "n")

@@ -23,8 +23,12 @@ def route_counts(run: Run) -> DataFrame:
 
 
 def routing_invariants(run: Run) -> DataFrame:
-    """Per job: records read = outputs + dead letters, and validation errors ⊆ dead letters."""
-    records = run.converted.select(*JOB_RECORD).distinct().groupBy("job").agg(F.count(F.lit(1)).alias("records"))
+    """Per started job: records read = outputs + dead letters, and validation errors ⊆ dead letters."""
+    spark = run.converted.sparkSession
+    started = spark.createDataFrame([(j.name,) for j in run.jobs], "job string")
+    counted = run.converted.select(*JOB_RECORD).distinct().groupBy("job").agg(F.count(F.lit(1)).alias("records"))
+    records = started.join(counted, "job", "left").select(
+        "job", F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"))
     rows = route_rows(run.converted, run.jobs)
     per_record = rows.groupBy("job", "src_topic", "src_partition", "src_offset").agg(
         F.count_if(F.col("route") == OUTPUT).alias("o"),
@@ -63,18 +67,27 @@ def dead_letter_summary(run: Run) -> DataFrame:
 
 
 def field_fill_rates(run: Run) -> DataFrame:
-    """Per job and output field: how many published records leave it null, empty or filled."""
+    """Per job and output field: how many published records leave it null, empty or filled.
+
+    Every field of every started job gets a row, also when the job published nothing.
+    """
+    spark = run.converted.sparkSession
     outputs = run.converted.where(F.col("stage").isNull()).select(*JOB_RECORD, "values").distinct()
     names = per_job(run.jobs, lambda j: F.array(*[F.lit(n) for n in j.output_schema.field_names])
                     .cast("array<string>"))
     fields = outputs.select("job", F.posexplode(names).alias("i", "field"), "values").select(
         "job", "field", F.col("values")[F.col("i")].alias("v"))
-    return fields.groupBy("job", "field").agg(
-        F.count(F.lit(1)).alias("records"),
+    counted = fields.groupBy("job", "field").agg(
         F.count_if(F.col("v").isNull()).alias("null_n"),
         F.count_if(F.col("v") == "").alias("empty_n"),
         F.count_if(F.col("v") != "").alias("filled_n"),
     )
+    records = outputs.groupBy("job").agg(F.count(F.lit(1)).alias("records"))
+    declared = spark.createDataFrame(
+        [(j.name, f) for j in run.jobs for f in j.output_schema.field_names], "job string, field string")
+    zero = F.lit(0).cast("long")
+    return declared.join(records, "job", "left").join(counted, ["job", "field"], "left").select(
+        "job", "field", *[F.coalesce(F.col(c), zero).alias(c) for c in ["records", "null_n", "empty_n", "filled_n"]])
 
 
 def validation_breakdown(run: Run) -> DataFrame:

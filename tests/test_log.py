@@ -119,3 +119,18 @@ def test_approx_distinct_and_sizes(spark):
     assert abs(est.keys_est - 500) / 500 < 0.05 and est.records == 3000
     q = log.payload_size_quantiles(_log(spark, rows)).first()
     assert q.n == 3000 and q.max_bytes == 99 and abs(q.p50 - 49) <= 1 and abs(q.p99 - 98) <= 1
+
+
+def test_key_variants_matches_brute_force(spark):
+    keys = ["AC1", "ac1", " AC1 ", "AC2", "AC2", "ac3", None, "AC1"]
+    rows = [_rec("t", 0, i, k, "v", 0) for i, k in enumerate(keys)] + [_rec("t", 0, 0, "AC1", "v", 0)]
+    got = sorted((r.canonical, r.key, r.n, r.variants) for r in log.key_variants(_log(spark, rows)).collect())
+    counts = {}
+    for k in keys:
+        if k is not None:
+            counts[k] = counts.get(k, 0) + 1
+    groups = {}
+    for k in counts:
+        groups.setdefault(k.strip().upper(), []).append(k)
+    want = sorted((c, k, counts[k], len(ks)) for c, ks in groups.items() if len(ks) > 1 for k in ks)
+    assert got == want

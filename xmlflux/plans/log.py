@@ -194,3 +194,19 @@ def root_element_counts(messages: DataFrame) -> DataFrame:
     recs = unique_records(messages, root.alias("r"))
     return recs.groupBy(F.col("r.root").alias("root"), F.col("r.ns").alias("ns"), "topic").agg(
         F.count(F.lit(1)).alias("n")).select("topic", "root", "ns", "n")
+
+
+def key_variants(messages: DataFrame) -> DataFrame:
+    """Keys that collide once padding and case are removed, with each variant's record count.
+
+    Producers that pad or lower-case account keys split one account's records across several
+    keys, which breaks keyed processing such as compaction. ``canonical`` is the trimmed,
+    upper-cased key text; every group with two or more distinct key byte strings is listed.
+    """
+    keyed = unique_records(messages.where(F.col("key").isNotNull()), "key")
+    per_key = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "canonical", F.upper(F.trim(decode_text(F.col("key")))))
+    variants = per_key.groupBy("topic", "canonical").agg(F.count(F.lit(1)).alias("variants")).where(
+        F.col("variants") > 1)
+    return per_key.join(variants, ["topic", "canonical"]).select(
+        "topic", "canonical", decode_text(F.col("key")).alias("key"), "n", "variants")

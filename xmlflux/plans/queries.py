@@ -429,5 +429,9 @@ def undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.undecodable_payloads(messages(spark, data_dir))
 
 
+def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log.key_variants(messages(spark, data_dir))
+
+
 def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.root_element_counts(messages(spark, data_dir))

@@ -52,3 +52,18 @@ def test_registry_coverage_matches_json_not_text(spark, tmp_dir):
     assert (good.ids, good.schema_id, good.latest_id) == (1, 11, 99)
     assert ("no-dlq", "dead_letter") not in rows
     assert rows[("no-id", "output")].ids == 0 and rows[("no-id", "output")].latest_id is None
+
+
+def test_schema_drift_lists_newer_versions_with_field_changes(spark, tmp_dir):
+    import json
+
+    from fixtures import FLAT_AVSC
+    from xmlflux.sources.config import schema_drift
+
+    newer = json.loads(FLAT_AVSC)
+    newer["fields"] = [f for f in newer["fields"] if f["name"] != "opt"] + [{"name": "extra", "type": "string"}]
+    registry = REGISTRY + [("out-value", 2, 21, json.dumps(newer))]
+    folder = write_folder(spark, tmp_dir, [message("in.a", 0, 1, "k", doc("a"))], registry=registry)
+    rows = schema_drift(ConfigTables(spark, folder)).collect()
+    assert [(r.destination, r.written_version, r.version, r.added_fields, r.dropped_fields) for r in rows] == [
+        ("output", 1, 2, ["extra"], ["opt"])]

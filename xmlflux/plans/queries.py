@@ -54,6 +54,10 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return config.registry_coverage(ConfigTables(spark, data_dir))
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return config.schema_drift(ConfigTables(spark, data_dir))
+
+
 # --- reading and decoding ---------------------------------------------------------------------
 
 def read_topics(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:

@@ -110,6 +110,37 @@ def _coverage(tables: ConfigTables, config: DataFrame) -> DataFrame:
     )
 
 
+def schema_drift(tables: ConfigTables) -> DataFrame:
+    """Registry versions newer than the one a job writes, and the fields each adds or drops.
+
+    For every job destination whose written schema is registered under its subject, each later
+    version of the subject is listed with the field names it adds and drops relative to the
+    written schema. Destinations that keep up with their subject give no rows; one whose schema
+    is not registered at all lists every version against version 0.
+    """
+    fields_of = "struct<fields: array<struct<name: string>>>"
+    config = load_job_config(tables.job_properties)
+    dests = _destinations(config).join(
+        tables.schema_files.select("path", F.col("content").alias("written")), "path", "left")
+    registry = tables.schema_registry.dropDuplicates(["subject", "version"]).select(
+        "subject", "version", "schema_id", "schema")
+    pairs = dests.join(registry, "subject").withColumns({
+        "matches": canonical_json(F.col("schema")) == canonical_json(F.col("written")),
+        "written_fields": F.transform(F.from_json("written", fields_of)["fields"], lambda f: f["name"]),
+        "version_fields": F.transform(F.from_json("schema", fields_of)["fields"], lambda f: f["name"]),
+    })
+    written_version = pairs.groupBy("job", "destination").agg(
+        F.coalesce(F.max(F.when(F.col("matches"), F.col("version"))), F.lit(0)).alias("written_version"))
+    newer = pairs.join(written_version, ["job", "destination"]).where(F.col("version") > F.col("written_version"))
+    return newer.select(
+        "job", "destination", "subject", "written_version", "version", "schema_id",
+        F.array_except(F.coalesce("version_fields", F.array().cast("array<string>")),
+                       F.coalesce("written_fields", F.array().cast("array<string>"))).alias("added_fields"),
+        F.array_except(F.coalesce("written_fields", F.array().cast("array<string>")),
+                       F.coalesce("version_fields", F.array().cast("array<string>"))).alias("dropped_fields"),
+    )
+
+
 def check_job_startup(tables: ConfigTables) -> DataFrame:
     """Whether each job can start, and if not the first reason, in check order.
 

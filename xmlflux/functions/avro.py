@@ -96,24 +96,42 @@ def encode_string(s: Column) -> Column:
     return F.concat(varint(zigzag(F.octet_length(s))), F.encode(s, "UTF-8"))
 
 
-def encode_field(value: Column, field: AvroField) -> Column:
-    """Encoding of one string-or-null field value under its declared type."""
-    if field.string_branch is None and field.null_branch is None:
-        return encode_string(value)
-    null_bytes = varint(F.lit(2 * (field.null_branch or 0)))
-    if field.string_branch is None:
-        return null_bytes
-    with_string = F.concat(varint(F.lit(2 * field.string_branch)), encode_string(value))
-    if field.null_branch is None:
-        return with_string
-    return F.when(value.isNull(), null_bytes).otherwise(with_string)
+def branch_arrays(schema: RecordSchema) -> tuple[Column, Column]:
+    """Per-field union branch indices of null and of string, -1 where there is none."""
+    def arr(values: list[int]) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast("array<int>")
+
+    nulls = [-1 if f.null_branch is None else f.null_branch for f in schema.fields]
+    strings = [-1 if f.string_branch is None else f.string_branch for f in schema.fields]
+    return arr(nulls), arr(strings)
+
+
+def encode_values(values: Column, null_branches: Column, string_branches: Column) -> Column:
+    """Avro body of a record of string-or-null fields, from arrays in schema field order.
+
+    A field with neither branch index is a plain string; otherwise it is a union, written as
+    its null branch for a null value, else its string branch and the string. One expression
+    covers every field and schema, which keeps generated code small when many jobs share a
+    plan.
+    """
+    def field(v: Column, i: Column) -> Column:
+        nb, sb = null_branches[i], string_branches[i]
+        union = (nb >= 0) | (sb >= 0)
+        return (
+            F.when(~union, encode_string(v))
+            .when(v.isNull(), varint(nb * 2))
+            .otherwise(F.concat(varint(sb * 2), encode_string(v)))
+        )
+
+    return F.aggregate(F.transform(values, field), F.lit(b"").cast("binary"), lambda acc, b: F.concat(acc, b))
 
 
 def encode_record(values: list[Column], schema: RecordSchema) -> Column:
     """Avro binary body of a record whose fields hold the given string values, in schema order."""
     if not schema.fields:
         return F.lit(b"").cast("binary")
-    return F.concat(*[encode_field(v, f) for v, f in zip(values, schema.fields)])
+    nulls, strings = branch_arrays(schema)
+    return encode_values(F.array(*values).cast("array<string>"), nulls, strings)
 
 
 def frame(schema_id: Column, body: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from xmlflux.functions.avro import encode_record, frame
+from xmlflux.functions.avro import branch_arrays, encode_values, frame
 from xmlflux.operators.jobs import per_job
 from xmlflux.sources.config import Job
 
@@ -92,18 +92,24 @@ def destination_columns(routed: DataFrame, jobs: list[Job]) -> DataFrame:
 
 
 def encoded_value(jobs: list[Job]) -> Column:
-    """Framed Avro bytes of the row's route: the bound record, or the error record."""
-    key = original_key(F.col("key_text"))
-    values = F.col("values")
-
-    def body(j: Job) -> Column:
-        out = encode_record([values[i] for i in range(len(j.output_schema.fields))], j.output_schema)
-        ve = encode_record([F.col("message"), key], j.validation_error_schema)
-        dl = encode_record([F.col("message"), key], j.dead_letter_schema)
-        return (F.when(F.col("route") == OUTPUT, out)
-                .when(F.col("route") == VALIDATION_ERROR, ve).otherwise(dl))
-
-    return frame(F.col("schema_id"), per_job(jobs, body))
+    """Framed Avro bytes of the row's route: the bound record, or the error record.
+
+    The record's values and its schema's union branches are chosen per route and job as small
+    arrays, and one generic expression encodes them.
+    """
+    is_output = F.col("route") == OUTPUT
+    is_invalid = F.col("route") == VALIDATION_ERROR
+    values = F.when(is_output, F.col("values")).otherwise(
+        F.array(F.col("message"), original_key(F.col("key_text"))).cast("array<string>"))
+
+    def branches(which: int) -> Column:
+        def for_job(j: Job) -> Column:
+            out, ve, dl = (branch_arrays(s)[which] for s in
+                           (j.output_schema, j.validation_error_schema, j.dead_letter_schema))
+            return F.when(is_output, out).when(is_invalid, ve).otherwise(dl)
+        return per_job(jobs, for_job)
+
+    return frame(F.col("schema_id"), encode_values(values, branches(0), branches(1)))
 
 
 def routed_columns() -> list[Column]:

@@ -7,6 +7,8 @@ session's shared checkpoint folder and return what was written, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from xmlflux.sources.tables import ConfigTables, messages, read_table
 from xmlflux.streaming.convert import read_message_stream, start_convert_stream, start_hourly_route_counts
 from xmlflux.streaming.state import merge_latest, upsert_changes
 
+LOG = logging.getLogger(__name__)
+
 ORDERS_JOB = "orders-convert"
 ACCOUNTS_JOB = "accounts-convert"
 POSITIONS_JOB = "positions-convert"
@@ -226,7 +230,7 @@ def convert_and_route(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_all_jobs(spark, data_dir)
     for name, reason, detail in run.not_started:
-        print(f"job {name} not started: {reason}: {detail}")
+        LOG.warning("job %s not started: %s: %s", name, reason, detail)
     if not run.jobs:
         return spark.createDataFrame([], "job STRING, dest_topic STRING, src_topic STRING, src_partition INT, "
                                          "src_offset BIGINT, key STRING, stage STRING, code STRING, "
@@ -295,7 +299,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
     observation = Observation("routes")
     route.observe_routes(published, run.jobs, observation).write.mode("overwrite").partitionBy(
         "dest_topic").parquet(out_root + "/published")
-    print(f"{job} routes: " + ", ".join(f"{k}={v}" for k, v in observation.get.items() if v))
+    LOG.info("%s routes: %s", job, {k: v for k, v in observation.get.items() if v})
     next_offsets = resumed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     next_offsets.select(F.lit(job).alias("group_id"), "topic", "partition", "committed_offset",
                         F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")) \

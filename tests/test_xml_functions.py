@@ -127,3 +127,13 @@ def test_artefact_checks(fns):
     ], "kind string, text string")
     got = [r.p for r in df.select(jvm.artefact_problem(F.col("kind"), F.col("text")).alias("p")).collect()]
     assert [g is None for g in got] == [True, False, True, False, True, False, False]
+
+
+def test_xpath_strings_match_xpath_string_from_one_parse(fns):
+    text = "<o><h><id>a<![CDATA[<b>]]>&amp;c</id></h><n> 1 </n><m><x>p</x><x>q</x></m><e/></o>"
+    paths = ["/o/h/id", "/o/n", "/o/m", "/o/m/x", "/o/missing", "/o/e"]
+    df = fns.createDataFrame([(text,)], "v string")
+    mine = df.select(jvm.xpath_strings(F.col("v"), paths).alias("a")).first().a
+    builtin = [df.select(F.xpath_string("v", F.lit(p))).first()[0] for p in paths]
+    assert mine == builtin == ["a<b>&c", " 1 ", "pq", "p", "", ""]
+    assert _one(fns, jvm.xpath_strings(F.col("v"), paths), "<o>") is None

@@ -33,6 +33,7 @@ FUNCTIONS = {
     "xmlflux_flatten": ("xmlflux.jvm.FlattenXml", "array<struct<name:string,text:string>>"),
     "xmlflux_root_element": ("xmlflux.jvm.RootElement", "struct<root:string,ns:string>"),
     "xmlflux_artefact_problem": ("xmlflux.jvm.ArtefactProblem", "string"),
+    "xmlflux_xpath_strings": ("xmlflux.jvm.XPathStrings", "array<string>"),
 }
 
 BUILD_DIR_CONF = "spark.xmlflux.jvm.buildDir"
@@ -120,3 +121,8 @@ def root_element(xml_text: Column) -> Column:
 def artefact_problem(kind: Column, text: Column) -> Column:
     """Null when an 'xsd', 'xslt' or 'avsc' artefact loads, else the error text."""
     return F.call_function("xmlflux_artefact_problem", kind, text)
+
+
+def xpath_strings(xml_text: Column, paths: list[str]) -> Column:
+    """ARRAY<STRING> of each path's XPath 1.0 string-value ('' when none), from one parse."""
+    return F.call_function("xmlflux_xpath_strings", xml_text, F.lit("\n".join(paths)))

@@ -1,16 +1,18 @@
-"""Reshaping valid documents with fixed XPath paths, using Spark's built-in XML functions.
+"""Reshaping valid documents with fixed XPath paths instead of a stylesheet.
 
-``xpath_string`` gives the XPath 1.0 string-value of the first node a path selects (all
-descendant text, untrimmed, entities and CDATA resolved) or '' when none. Spark's XPath
-functions fail the query on text that is not well-formed, so every call is guarded by the XSD
-verdict of ``operators.convert.validate``.
+A path's XPath 1.0 string-value is the first selected node's descendant text, untrimmed, with
+entities and CDATA resolved, or '' when the path selects nothing. Only documents that passed
+``operators.convert.validate`` are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xmlflux.functions import jvm
+from xmlflux.operators.convert import computed_once
+
 # Flat order fields and the paths that fill them.
 ORDER_PATHS = {
     "order_id": "/order/header/id",
@@ -30,14 +32,17 @@ POSITION_SCHEMA = (
 )
 
 
-def xpath_fields(text: Column, paths: dict[str, str], valid: Column | None = None) -> list[Column]:
-    """One string column per field: the path's string-value for valid documents, else null."""
-    valid = F.col("is_valid") if valid is None else valid
-    return [F.when(valid, F.xpath_string(text, F.lit(p))).alias(name) for name, p in paths.items()]
-
+def reshape_xpath(validated: DataFrame, paths: dict[str, str] | None = None) -> DataFrame:
+    """Add one string column per field: its path's string-value for valid documents, else null.
 
-def reshape_xpath(validated: DataFrame, paths: dict[str, str] = ORDER_PATHS) -> DataFrame:
-    return validated.select("*", *xpath_fields(F.col("value_text"), paths))
+    All paths are evaluated over a single parse of each document (``jvm.xpath_strings``), with
+    the same XPath engine and results as one ``xpath_string`` call per field.
+    """
+    paths = ORDER_PATHS if paths is None else paths
+    values = F.when(F.col("is_valid"), jvm.xpath_strings(F.col("value_text"), list(paths.values())))
+    with_values = computed_once(validated, _xpath=values)
+    return with_values.select(
+        "*", *[F.col("_xpath")[i].alias(name) for i, name in enumerate(paths)]).drop("_xpath")
 
 
 def holdings_long_form(validated: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from xmlflux.functions.avro import encode_record, frame
 from xmlflux.operators import convert as stages
 from xmlflux.operators import route
 from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
-from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings, xpath_fields
+from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings
+from xmlflux.operators.reshape import reshape_xpath as reshape_by_paths
 from xmlflux.plans import log, reports
 from xmlflux.plans.pipeline import Run, run_all_jobs, run_job
 from xmlflux.session import scratch_path
@@ -152,7 +153,7 @@ def error_chain(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> Da
 
 def reshape_xpath(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
     _, validated = _validated(spark, data_dir, job)
-    return validated.select(*RECORD, *xpath_fields(F.col("value_text"), ORDER_PATHS)).distinct()
+    return reshape_by_paths(validated, ORDER_PATHS).select(*RECORD, *ORDER_PATHS).distinct()
 
 
 def holdings_long_form(spark: SparkSession, data_dir: str, job: str = POSITIONS_JOB) -> DataFrame:
@@ -242,9 +243,9 @@ def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
     """The job with its stylesheet replaced by fixed XPath fields; only validation can fail."""
     started, validated = _validated(spark, data_dir, job)
     fields = {f.name: ORDER_PATHS[f.name] for f in started.output_schema.fields}
-    values = F.array(*xpath_fields(F.col("value_text"), fields))
-    converted = validated.withColumns({
-        "values": values,
+    reshaped = reshape_by_paths(validated, fields)
+    converted = reshaped.withColumns({
+        "values": F.array(*fields).cast("array<string>"),
         "stage": F.when(~F.col("is_valid"), F.lit("validate")),
         "code": F.col("v_code"),
         "message": F.col("v_message"),

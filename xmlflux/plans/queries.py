@@ -151,6 +151,38 @@ def error_chain(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> Da
         F.try_element_at("errors", F.lit(1))["code"].alias("primary_code"))
 
 
+def accumulate_errors(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Every failure of each record with its message; the first is the primary one.
+
+    As in ``error_chain`` the stylesheet also runs on invalid payloads, so one record can carry
+    a validation and a transformation failure; the error records publish only the primary.
+    """
+    started, validated = _validated(spark, data_dir, job)
+    bound = stages.bind(stages.flatten(stages.transform(validated, [started], all_records=True)), [started])
+    errors = stages.error_list(bound, with_messages=True)
+    primary = F.try_element_at("errors", F.lit(1))
+    return bound.select(*RECORD, errors.alias("errors")).distinct().select(
+        *RECORD, "errors", primary["stage"].alias("primary_stage"), primary["code"].alias("primary_code"),
+        primary["message"].alias("primary_message"))
+
+
+def unwrap_record(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Converted records as key plus record, with no status columns left."""
+    return output_records(spark, data_dir, job)
+
+
+def observe_routes(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Run the job once with per-route counters attached and return the counters it observed."""
+    run = _run(spark, data_dir, job)
+    observation = Observation("routes")
+    route.observe_routes(run.published(), run.jobs, observation).write.format("noop").mode("overwrite").save()
+    rows = []
+    for name, n in observation.get.items():
+        dest, stage, code = name.split("|")
+        rows.append((job, dest, stage or None, code or None, int(n)))
+    return spark.createDataFrame(rows, "job STRING, dest_topic STRING, stage STRING, code STRING, n BIGINT")
+
+
 def reshape_xpath(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
     _, validated = _validated(spark, data_dir, job)
     return reshape_by_paths(validated, ORDER_PATHS).select(*RECORD, *ORDER_PATHS).distinct()

@@ -123,3 +123,13 @@ def test_route_metrics_are_observed_while_writing(spark, folder):
     observed = {k: v for k, v in observation.get.items() if v}
     counted = {f"{r.dest_topic}|{r.stage or ''}|{r.code or ''}": r.n for r in reports.route_counts(run).collect()}
     assert observed == counted
+
+
+def test_error_patterns_mask_values_and_keep_positions(spark, folder):
+    run = run_job(spark, folder, "t-convert")
+    rows = reports.error_patterns(run).collect()
+    assert sum(r.n for r in rows) == len(CASES) - 3
+    junk = [r for r in rows if r.line == 1 and r.column == 3]
+    assert [r.pattern for r in junk] == [
+        "org.xml.sax.SAXParseException; The markup in the document preceding the root element must be well-formed."]
+    assert all("lineNumber" not in r.pattern for r in rows)

@@ -310,6 +310,10 @@ def unknown_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unknown_field_counts(run_all_jobs(spark, data_dir))
 
 
+def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.error_patterns(run_all_jobs(spark, data_dir))
+
+
 def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB,
                         commit_log: str | None = None) -> DataFrame:
     """Convert only records at or after the job's commit in force per partition, then commit.

@@ -107,3 +107,22 @@ def unknown_field_counts(run: Run) -> DataFrame:
                                      lambda p: p["name"])).alias("names"))
     per_record = unknown.select(*JOB_RECORD, F.explode("names").alias("name")).distinct()
     return per_record.groupBy("job", "name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def error_patterns(run: Run) -> DataFrame:
+    """Dead letters grouped by failure, parser position and message class.
+
+    The class is the error text without its position, with quoted values and numbers masked, so
+    one systematic producer bug shows as one large group however its values vary.
+    """
+    dead = run.converted.where(F.col("stage").isNotNull()).select(*JOB_RECORD, "key_text", "stage", "code", "message")
+    position = r"lineNumber: (\d+); columnNumber: (\d+); "
+    pattern = F.regexp_replace(F.regexp_replace(F.regexp_replace("message", position, ""), r"'[^']*'", "'…'"),
+                               r"\d+", "#")
+    classified = dead.distinct().select(
+        "job", "stage", "code", "key_text",
+        F.nullif(F.regexp_extract("message", position, 1), F.lit("")).try_cast("int").alias("line"),
+        F.nullif(F.regexp_extract("message", position, 2), F.lit("")).try_cast("int").alias("column"),
+        pattern.alias("pattern"))
+    return classified.groupBy("job", "stage", "code", "line", "column", "pattern").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("key_text").alias("distinct_keys"))

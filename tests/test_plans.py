@@ -24,5 +24,5 @@ def test_conversion_plan(spark, tmp_path):
             assert plan.count(fn) <= 1, fn
         assert "PushedFilters: [In(topic, [in.a,in.b])]" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        # exactly one shuffle: the de-duplication of published rows
+        # no shuffle before the parse except spreading a tiny input; one for de-duplication
         assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 1

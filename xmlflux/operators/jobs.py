@@ -51,14 +51,15 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than the cluster has cores.
 
     Parsing is CPU-bound, and a small dump stored as one row group scans as a single task. Only
-    then are the rows hash-partitioned by their record identity, which spreads them evenly
-    whatever the keys, and lets the final de-duplication of published rows reuse the
-    partitioning instead of shuffling again. Large inputs scan in many partitions and are left
-    as they are.
+    then are the rows dealt round-robin over twice as many partitions as cores: that spreads
+    them evenly whatever their keys, even when many rows are copies of one record (hashing the
+    record identity would send all copies to one task). Spark sorts each partition before
+    dealing, so a retried task deals the same rows. Large inputs scan in many partitions and
+    are left as they are.
     """
     if records.isStreaming:
         return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(2 * cores, "topic", "partition", "offset")
+    return records.repartition(2 * cores)

@@ -38,16 +38,15 @@ def dedupe_redelivered(messages: DataFrame) -> DataFrame:
 def late_records(messages: DataFrame, tolerance_us: int = HOUR_US) -> DataFrame:
     """Records more than ``tolerance_us`` older than some record at a lower offset of their partition.
 
-    Copies share their timestamp, so they change no maximum and can never make each other late:
-    the scan runs over the raw rows without a de-duplication shuffle, and only the few late rows
-    are de-duplicated at the end.
+    Copies are collapsed first, with map-side combine, so every offset block of the scan holds
+    at most one row per offset even when one record is copied many times.
     """
-    recs = messages.select(*RECORD_ID, "timestamp")
+    recs = unique_records(messages, "timestamp")
     scanned = running_max(recs, ["topic", "partition"], "offset", F.unix_micros("timestamp"), "prior_max_us",
                           inclusive=False)
     late = scanned.where(F.unix_micros("timestamp") < F.col("prior_max_us") - F.lit(tolerance_us))
     return late.select(*RECORD_ID, "timestamp",
-                       (F.col("prior_max_us") - F.unix_micros("timestamp")).alias("lateness_us")).distinct()
+                       (F.col("prior_max_us") - F.unix_micros("timestamp")).alias("lateness_us"))
 
 
 def hot_keys(messages: DataFrame, k: int = 10) -> DataFrame:

@@ -48,18 +48,22 @@ def _job_records(spark: SparkSession, data_dir: str, job: str) -> tuple[config.J
 # --- configuration ----------------------------------------------------------------------------
 
 def load_job_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One configuration row per job from its property lines; the highest line of a property wins."""
     return config.load_job_config(ConfigTables(spark, data_dir).job_properties)
 
 
 def check_job_startup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each job can start and, if not, the first failing check, so broken jobs never read input."""
     return config.check_job_startup(ConfigTables(spark, data_dir))
 
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each job destination, how many registry ids hold the schema it writes, and which one is used."""
     return config.registry_coverage(ConfigTables(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry versions newer than the schema each job destination writes, with added and dropped fields."""
     return config.schema_drift(ConfigTables(spark, data_dir))
 
 
@@ -72,16 +76,19 @@ def read_topics(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> Da
 
 
 def decode_messages(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Key and value of the job's records as UTF-8 text, ill-formed bytes replaced by U+FFFD."""
     _, records = _job_records(spark, data_dir, job)
     return stages.decode(records).select(*RECORD, "key_text", "value_text").distinct()
 
 
 def flag_null_payloads(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Which of the job's records are tombstones, failing validation before any parser sees them."""
     _, records = _job_records(spark, data_dir, job)
     return stages.flag_null_payloads(stages.decode(records)).select(*RECORD, "null_payload").distinct()
 
 
 def with_status(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The job's decoded records, each starting unvalidated with an empty error list."""
     _, records = _job_records(spark, data_dir, job)
     decoded = stages.decode(records).select(*RECORD, "key_text", "value_text").distinct()
     return stages.with_status(decoded)
@@ -95,22 +102,26 @@ def _validated(spark: SparkSession, data_dir: str, job: str) -> tuple[config.Job
 
 
 def validate_xml(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Each record's verdict against the job's XSD, with NULL_PAYLOAD or INVALID_XML for failures."""
     _, validated = _validated(spark, data_dir, job)
     return validated.select(*RECORD, "is_valid", F.col("v_code").alias("code")).distinct()
 
 
 def filter_invalid(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The job's records that failed validation, with their code and payload text."""
     _, validated = _validated(spark, data_dir, job)
     return route.filter_invalid(validated).select(*RECORD, F.col("v_code").alias("code"), "value_text").distinct()
 
 
 def transform_xml(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The stylesheet result of each valid record, or its old payload when it failed or was invalid."""
     started, validated = _validated(spark, data_dir, job)
     transformed = stages.transform(validated, [started])
     return transformed.select(*RECORD, "transformed", F.col("t_failed").alias("failed")).distinct()
 
 
 def split_transformed(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Whether each record goes on to binding or to the dead letters after the stylesheet."""
     started, validated = _validated(spark, data_dir, job)
     return route.split_transformed(stages.transform(validated, [started])).select(*RECORD, "branch").distinct()
 
@@ -129,6 +140,7 @@ def _run(spark: SparkSession, data_dir: str, job: str) -> Run:
 
 
 def bind_record(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The bound Avro record of each record that reached binding, or the binding failure's code."""
     run = _run(spark, data_dir, job)
     bound = run.converted.where(stages.reaches_bind())
     record = F.when(F.col("b_code").isNull(), route.record_struct(run.jobs[0]))
@@ -136,6 +148,7 @@ def bind_record(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> Da
 
 
 def split_bound(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Whether each bound record is published or sent to the dead letters."""
     run = _run(spark, data_dir, job)
     return route.split_bound(run.converted).select(*RECORD, "branch").distinct()
 
@@ -184,11 +197,13 @@ def observe_routes(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) ->
 
 
 def reshape_xpath(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Flat order fields lifted from fixed paths of each valid order document, without a stylesheet."""
     _, validated = _validated(spark, data_dir, job)
     return reshape_by_paths(validated, ORDER_PATHS).select(*RECORD, *ORDER_PATHS).distinct()
 
 
 def holdings_long_form(spark: SparkSession, data_dir: str, job: str = POSITIONS_JOB) -> DataFrame:
+    """One row per holding of each valid position document, in document order."""
     _, validated = _validated(spark, data_dir, job)
     return explode_holdings(validated).select(*_source(), "pos", "account", "as_of", "code", "units").distinct()
 
@@ -196,6 +211,7 @@ def holdings_long_form(spark: SparkSession, data_dir: str, job: str = POSITIONS_
 # --- error and output records -----------------------------------------------------------------
 
 def validation_error_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The validation-error record (error text, original key) of each invalid record."""
     _, validated = _validated(spark, data_dir, job)
     return route.validation_error_records(validated).select(
         *RECORD, F.col("key_text").alias("key"), "ValidationError", "OriginalMessageKey").distinct()
@@ -207,6 +223,7 @@ def _dead_letters(run: Run) -> DataFrame:
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The dead-letter record (error text, original key) of each record that failed any stage."""
     return _dead_letters(_run(spark, data_dir, job)).distinct()
 
 
@@ -230,9 +247,11 @@ def error_reason_text(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 
 
 def output_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The job's converted records as key plus typed record; records with equal keys all stay."""
     run = _run(spark, data_dir, job)
     out = run.converted.where(F.col("stage").isNull())
-    return out.select(F.col("key_text").alias("key"), *_source(), route.record_struct(run.jobs[0]).alias("record")).distinct()
+    return out.select(
+        F.col("key_text").alias("key"), *_source(), route.record_struct(run.jobs[0]).alias("record")).distinct()
 
 
 def _output_bodies(run: Run) -> DataFrame:
@@ -243,10 +262,12 @@ def _output_bodies(run: Run) -> DataFrame:
 
 
 def encode_avro(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """The Avro binary body of each converted record under the job's writer schema."""
     return _output_bodies(_run(spark, data_dir, job)).distinct()
 
 
 def attach_schema_id(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Each encoded record framed with byte 0 and its output subject's four-byte registry id."""
     run = _run(spark, data_dir, job)
     sid = F.lit(run.jobs[0].output_schema_id)
     return _output_bodies(run).select(
@@ -257,10 +278,12 @@ def attach_schema_id(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 # --- whole jobs -------------------------------------------------------------------------------
 
 def convert_and_route(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Run the job in batch: every published row of the output, validation-error and dead-letter topics."""
     return _run(spark, data_dir, job).published()
 
 
 def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every job that can start over one scan of the dump; jobs that cannot start are logged."""
     run = run_all_jobs(spark, data_dir)
     for name, reason, detail in run.not_started:
         LOG.warning("job %s not started: %s: %s", name, reason, detail)
@@ -287,30 +310,37 @@ def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rows per job, destination, failure stage and failure code."""
     return reports.route_counts(run_all_jobs(spark, data_dir))
 
 
 def routing_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per started job, whether records read = outputs + dead letters and validation errors ⊆ dead letters."""
     return reports.routing_invariants(run_all_jobs(spark, data_dir))
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per job, stage and code with counts, distinct keys and source time range."""
     return reports.dead_letter_summary(run_all_jobs(spark, data_dir))
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and output field, how many published records leave it null, empty or filled."""
     return reports.field_fill_rates(run_all_jobs(spark, data_dir))
 
 
 def validation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's records by validation outcome: the first reason class that applies, or VALID."""
     return reports.validation_breakdown(run_all_jobs(spark, data_dir))
 
 
 def unknown_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how many records' stylesheet results carry each child name the schema lacks."""
     return reports.unknown_field_counts(run_all_jobs(spark, data_dir))
 
 
 def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters of all jobs by failure, parser position and masked message class."""
     return reports.error_patterns(run_all_jobs(spark, data_dir))
 
 
@@ -361,14 +391,17 @@ def _publish(spark: SparkSession, data_dir: str, job: str, kind: str) -> DataFra
 
 
 def write_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Publish the job's converted records to its output topic folder and read the topic back."""
     return _publish(spark, data_dir, job, route.OUTPUT)
 
 
 def write_validation_errors(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Publish the job's validation-error records to their topic folder and read it back."""
     return _publish(spark, data_dir, job, route.VALIDATION_ERROR)
 
 
 def write_dead_letters(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Publish the job's dead-letter records to their topic folder and read it back."""
     return _publish(spark, data_dir, job, route.DEAD_LETTER)
 
 
@@ -407,6 +440,7 @@ def convert_stream(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) ->
 
 
 def hourly_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all jobs and count published rows per job, destination and UTC hour of the source record."""
     root = scratch_path(spark, "hourly-route-counts")
     query = start_hourly_route_counts(_stream_source(spark, data_dir), spark, data_dir,
                                       f"{root}/out", f"{root}/checkpoint")
@@ -432,34 +466,42 @@ def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than an hour older than a record at a lower offset of their partition."""
     return log.late_records(messages(spark, data_dir))
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest message keys of each topic, keys compared as exact bytes."""
     return log.hot_keys(messages(spark, data_dir))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keys per topic and UTC day within 5%, with exact record counts."""
     return log.approx_distinct_keys(messages(spark, data_dir))
 
 
 def payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile payload bytes per topic, with exact count and maximum."""
     return log.payload_size_quantiles(messages(spark, data_dir))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's share of its topic and its busiest key, to size conversion parallelism."""
     return log.partition_skew(messages(spark, data_dir))
 
 
 def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of records a producer resent: equal key and value at consecutive offsets."""
     return log.producer_resends(messages(spark, data_dir))
 
 
 def compact_topic(spark: SparkSession, data_dir: str, topic: str = COMPACTED_TOPIC) -> DataFrame:
+    """The topic as log compaction leaves it: the latest value per partition and key."""
     return log.compact_topic(messages(spark, data_dir), topic)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group's commit in force trails the end of each partition's log."""
     return log.consumer_lag(read_table(spark, data_dir, "committed_offsets"), messages(spark, data_dir))
 
 
@@ -471,12 +513,15 @@ def quarantine_unsafe_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose key or value bytes are not UTF-8, or whose value starts with a byte-order mark."""
     return log.undecodable_payloads(messages(spark, data_dir))
 
 
 def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that collide once padding and case are removed, with each variant's record count."""
     return log.key_variants(messages(spark, data_dir))
 
 
 def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per topic by root element name and namespace, to find misrouted message types."""
     return log.root_element_counts(messages(spark, data_dir))

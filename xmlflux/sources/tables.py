@@ -57,3 +57,20 @@ class ConfigTables:
     @property
     def schema_registry(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "schema_registry")
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str], **options: str) -> DataFrame:
+    """Records of the given topics straight from a broker, as a stream with the dump's columns.
+
+    Needs Spark's Kafka connector on the class path. Offsets are tracked in the streaming
+    query's checkpoint; ``options`` pass through (for example ``startingOffsets``).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("includeHeaders", "true")
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(*MESSAGE_COLUMNS)

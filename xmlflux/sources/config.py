@@ -149,14 +149,17 @@ def check_job_startup(tables: ConfigTables) -> DataFrame:
     return _startup(tables).select("job", "ok", "reason", "detail")
 
 
-def _startup(tables: ConfigTables) -> DataFrame:
+def _startup(tables: ConfigTables, names: list[str] | None = None) -> DataFrame:
     """Per job: its configuration, the start-up verdict, artefact texts and destination ids.
 
     Everything a job needs to start comes out of this one query, so starting a job costs one
-    pass over the configuration tables.
+    pass over the configuration tables. With ``names`` only those jobs are checked.
     """
     jvm.ensure_registered(tables.spark)
-    config = load_job_config(tables.job_properties)
+    props = tables.job_properties
+    if names is not None:
+        props = props.where(F.col("job").isin(names))
+    config = load_job_config(props)
     missing_prop = F.coalesce(*[
         F.when(F.col("topics").isNull() if p == "input-topics" else F.col(PROPERTY_COLUMNS[p]).isNull(), F.lit(p))
         for p in REQUIRED_PROPERTIES
@@ -245,10 +248,7 @@ def start_jobs(tables: ConfigTables, names: list[str] | None = None) -> tuple[li
     Returns the started jobs and (job, reason, detail) for each job that cannot start. Only the
     configuration rows of these jobs reach the driver.
     """
-    startup = _startup(tables)
-    if names is not None:
-        startup = startup.where(F.col("job").isin(names))
-    status = startup.collect()
+    status = _startup(tables, names).collect()
     failed = [(r.job, r.reason, r.detail) for r in status if not r.ok]
     if names is not None:
         failed += [(n, "UNKNOWN_JOB", "no property lines") for n in names if n not in {r.job for r in status}]

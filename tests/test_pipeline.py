@@ -133,3 +133,12 @@ def test_error_patterns_mask_values_and_keep_positions(spark, folder):
     assert [r.pattern for r in junk] == [
         "org.xml.sax.SAXParseException; The markup in the document preceding the root element must be well-formed."]
     assert all("lineNumber" not in r.pattern for r in rows)
+
+
+def test_only_xml_1_0_documents_are_valid(spark, tmp_path):
+    rows = [message("in.a", 0, 1, "k", '<?xml version="1.1"?>' + doc("a")),
+            message("in.a", 0, 2, "k", "<?xml version='1.0' encoding='UTF-8'?>" + doc("b")),
+            message("in.a", 0, 3, "k", doc("c"))]
+    folder = write_folder(spark, str(tmp_path), rows)
+    got = {r.offset: (r.is_valid, r.code) for r in q.validate_xml(spark, folder, "t-convert").collect()}
+    assert got == {1: (False, "INVALID_XML"), 2: (True, None), 3: (True, None)}

@@ -29,6 +29,9 @@ DOCTYPE = "<!DOCTYPE"
 NULL_PAYLOAD_MESSAGE = "org.xml.sax.SAXException: the payload is null (tombstone)"
 EMPTY_MESSAGE = "org.xml.sax.SAXParseException; lineNumber: 1; columnNumber: 1; Premature end of file."
 DOCTYPE_MESSAGE = "org.xml.sax.SAXException: document type declarations are not accepted"
+VERSION_MESSAGE = "org.xml.sax.SAXParseException; lineNumber: 1; columnNumber: 1; only XML 1.0 documents are accepted"
+# An XML declaration at the very start that names a version other than 1.0.
+NOT_XML_1_0 = r"^<\?xml[ \t\r\n]+version[ \t\r\n]*=[ \t\r\n]*[\"'](?!1\.0[\"'])"
 ERROR_TYPE = "array<struct<stage:string,code:string,message:string>>"
 
 
@@ -71,7 +74,8 @@ def unsafe_payload(text: Column) -> Column:
 def validate(decoded: DataFrame, jobs: list[Job]) -> DataFrame:
     """Check well-formedness and the job's XSD; drop nothing, change no payload.
 
-    Null, empty and DOCTYPE-bearing payloads are decided by expressions, so no parser sees them.
+    Null, empty and DOCTYPE-bearing payloads, and documents declaring an XML version other than
+    1.0, are decided by expressions, so no parser sees them.
     """
     jvm.ensure_registered(decoded.sparkSession)
     text = F.col("value_text")
@@ -79,6 +83,8 @@ def validate(decoded: DataFrame, jobs: list[Job]) -> DataFrame:
         F.when(text.isNull(), F.struct(F.lit("NULL_PAYLOAD").alias("reason"), F.lit(NULL_PAYLOAD_MESSAGE).alias("message")))
         .when(text == "", F.struct(F.lit("EMPTY").alias("reason"), F.lit(EMPTY_MESSAGE).alias("message")))
         .when(unsafe_payload(text), F.struct(F.lit("DOCTYPE").alias("reason"), F.lit(DOCTYPE_MESSAGE).alias("message")))
+        .when(text.rlike(NOT_XML_1_0),
+              F.struct(F.lit("NOT_WELL_FORMED").alias("reason"), F.lit(VERSION_MESSAGE).alias("message")))
         .otherwise(jvm.validate(per_job(jobs, lambda j: F.lit(j.xsd)), text))
     )
     return (

@@ -70,3 +70,21 @@ def test_upsert_is_idempotent_and_deletes_on_tombstones(spark, tmp_path):
     older = changes.where(F.col("src_offset") == 3)
     assert {r.key for r in merge_latest(spark, target, older).collect()} == {"k1"}
     assert read_latest(spark, target, with_deleted=True).where("deleted").count() == 1
+
+
+def test_streamed_upserts_equal_one_batch_merge(spark, tmp_path):
+    from xmlflux.streaming.state import start_upsert_stream
+
+    batches = [
+        [message("in.a", 0, 1, "k1", doc("a"), minutes=0), message("in.a", 0, 2, "k2", doc("b"), minutes=1)],
+        [message("in.a", 0, 3, "k1", doc("c"), minutes=2), message("in.a", 0, 4, "k2", None, minutes=3)],
+        [message("in.a", 0, 5, "k3", doc("d"), minutes=4), message("in.a", 0, 1, "k1", doc("a"), minutes=0)],
+    ]
+    config = write_folder(spark, str(tmp_path / "cfg"), [m for b in batches for m in b])
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "table")
+    for batch in batches:
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    start_upsert_stream(read_message_stream(spark, landing, files_per_batch=1), spark, config, "t-convert",
+                        target, str(tmp_path / "ck")).awaitTermination()
+    streamed = {r.key: (r.record.id, r.src_offset) for r in read_latest(spark, target).collect()}
+    assert streamed == {"k1": ("c", 3), "k3": ("d", 5)}

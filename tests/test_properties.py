@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fixtures import DOC_XSD, DOC_XSLT, doc, message, write_folder
 from xmlflux.functions import jvm
 from xmlflux.plans import reports
-from xmlflux.plans.pipeline import run_job
+from xmlflux.plans.runs import run_job
 
 # Characters XML 1.0 allows in text, including ones that need escaping; no surrogates.
 XML_TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\x00"

@@ -5,7 +5,7 @@ import pytest
 from fixtures import doc, message, write_folder
 from xmlflux.plans import queries as q
 from xmlflux.plans import reports
-from xmlflux.plans.pipeline import run_job
+from xmlflux.plans.runs import run_job
 
 # topic, partition, offset, key, value, expected (dest suffix, stage, code) rows
 CASES = [
@@ -34,7 +34,7 @@ def folder(spark, tmp_path_factory):
     rows = [message(t, p, o, k, v, minutes=i) for i, (t, p, o, k, v, _) in enumerate(CASES)]
     rows.append(rows[0])  # a verbatim copy of one record
     rows.append(message("other", 0, 1, "k1", doc("z")))  # a topic the job does not read
-    return write_folder(spark, str(tmp_path_factory.mktemp("pipeline")), rows)
+    return write_folder(spark, str(tmp_path_factory.mktemp("routing")), rows)
 
 
 def test_every_case_routes_as_expected(spark, folder):

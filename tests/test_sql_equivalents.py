@@ -1,4 +1,4 @@
-"""Jobs whose results SQL can state, compared with their reference SQL on the smallest data folder."""
+"""Jobs whose results SQL can state, compared with their SQL equivalents on the smallest data folder."""
 
 import datetime as dt
 import os
@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_root
 from xmlflux.plans import queries as q
-from xmlflux.plans.reference_sql import QUERIES
+from xmlflux.plans.sql_equivalents import QUERIES
 
 TABLES = ["xml_messages", "committed_offsets", "job_properties", "schema_files", "schema_registry"]
 
@@ -28,7 +28,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, name):
+def test_matches_sql_equivalents(spark, name):
     folder = os.path.join(data_root(), "sf0.001")
     con = duckdb.connect()
     for t in TABLES:

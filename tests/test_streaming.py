@@ -5,7 +5,7 @@ import pyspark.sql.functions as F
 from fixtures import doc, message, write_folder
 from xmlflux.operators import route
 from xmlflux.plans import queries as q
-from xmlflux.plans.pipeline import run_job
+from xmlflux.plans.runs import run_job
 from xmlflux.sources.tables import MESSAGE_SCHEMA
 from xmlflux.streaming.convert import read_message_stream, start_convert_stream, start_hourly_route_counts
 from xmlflux.streaming.state import merge_latest, read_latest, upsert_changes

@@ -19,7 +19,7 @@ from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
 from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings
 from xmlflux.operators.reshape import reshape_xpath as reshape_by_paths
 from xmlflux.plans import log, reports
-from xmlflux.plans.pipeline import Run, run_all_jobs, run_job
+from xmlflux.plans.runs import Run, run_all_jobs, run_job
 from xmlflux.session import scratch_path
 from xmlflux.sources import config, sinks
 from xmlflux.sources.tables import ConfigTables, messages, read_table

@@ -1,6 +1,6 @@
 """Reports over conversion runs: route counts, invariants, dead letters, fill rates, outcomes.
 
-Every report reads the per-record results of a run (``plans.pipeline.Run``) and aggregates
+Every report reads the per-record results of a run (``plans.runs.Run``) and aggregates
 narrow projections of them, de-duplicated per record where copies could count twice.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from xmlflux.operators.jobs import per_job
 from xmlflux.operators.route import DEAD_LETTER, OUTPUT, VALIDATION_ERROR, route_rows
-from xmlflux.plans.pipeline import Run
+from xmlflux.plans.runs import Run
 
 JOB_RECORD = ["job", "topic", "partition", "offset"]
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results plain SQL can state, for checking them.
+"""SQL equivalents of the jobs whose results plain SQL can state, for checking them.
 
 Each statement runs on DuckDB with the data folder's tables registered as views under their
 table names. They compute the same results from the base columns by a different route (window

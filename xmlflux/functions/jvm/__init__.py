@@ -50,6 +50,17 @@ def _spark_jars() -> str:
     return os.path.join(home, "jars", "*")
 
 
+def _default_build_dir() -> str:
+    """Beside the sources when the package folder is writable, else a per-user folder.
+
+    The jar only needs to exist where the Spark driver runs; ``ADD JAR`` ships it on.
+    """
+    beside = os.path.join(_HERE, "build")
+    if os.access(_HERE, os.W_OK):
+        return beside
+    return os.path.join(tempfile.gettempdir(), f"xmlflux-jvm-{os.getuid()}")
+
+
 def build_jar(build_dir: str | None = None) -> str:
     """Compile the Java sources into a jar named after their content hash; reuse it if present."""
     sources = _sources()
@@ -57,7 +68,7 @@ def build_jar(build_dir: str | None = None) -> str:
     for path in sources:
         with open(path, "rb") as fh:
             digest.update(fh.read())
-    build_dir = build_dir or os.path.join(_HERE, "build")
+    build_dir = build_dir or _default_build_dir()
     os.makedirs(build_dir, exist_ok=True)
     jar = os.path.join(build_dir, f"xmlflux-jvm-{digest.hexdigest()[:12]}.jar")
     if os.path.exists(jar):

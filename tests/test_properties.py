@@ -56,3 +56,13 @@ def test_routing_laws_hold_for_any_mix(spark, tmp_path_factory, kinds):
     assert inv.holds_total and inv.holds_subset
     assert inv.outputs == sum(k == "valid" for k, _ in kinds)
     assert inv.validation_errors == sum(k in ("malformed", "out_of_range", "tombstone") for k, _ in kinds)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.binary(max_size=24), min_size=1, max_size=40))
+def test_decoding_replaces_ill_formed_bytes_by_maximal_subparts(spark, blobs):
+    from xmlflux.operators.convert import decode_text
+
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i int, b binary")
+    got = {r.i: r.t for r in df.select("i", decode_text(F.col("b")).alias("t")).collect()}
+    assert got == {i: b.decode("utf-8", "replace") for i, b in enumerate(blobs)}

@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --master yarn -m xmlflux convert_and_route /data/broker-dump /data/out --job orders-convert
-    python -m xmlflux hot_keys /data/broker-dump /data/hot-keys
+    python -m xmlflux convert_and_route /data/broker-dump /data/out --job orders-convert
+    spark-submit --py-files xmlflux.zip xmlflux/__main__.py hot_keys /data/broker-dump /data/hot-keys
 
 The session comes from the environment (``spark-submit`` settings or a local default); set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.

@@ -67,3 +67,13 @@ def test_schema_drift_lists_newer_versions_with_field_changes(spark, tmp_dir):
     rows = schema_drift(ConfigTables(spark, folder)).collect()
     assert [(r.destination, r.written_version, r.version, r.added_fields, r.dropped_fields) for r in rows] == [
         ("output", 1, 2, ["extra"], ["opt"])]
+
+
+def test_reports_are_empty_when_no_job_can_start(spark, tmp_dir):
+    from xmlflux.plans import queries as q
+
+    jobs = {"no-dlq": JOBS["no-dlq"]}
+    folder = write_folder(spark, tmp_dir, [message("in.a", 0, 1, "k", doc("a"))], jobs=jobs)
+    for name in q.REPORT_COLUMNS:
+        assert getattr(q, name)(spark, folder).count() == 0, name
+    assert q.convert_all_jobs(spark, folder).count() == 0

@@ -309,39 +309,61 @@ def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
     return routed.select(*route.routed_columns(), route.encoded_value([started]).alias("value")).distinct()
 
 
+# Columns of each run report, for the empty result when no job can start.
+REPORT_COLUMNS = {
+    "route_counts": "job STRING, dest_topic STRING, stage STRING, code STRING, n BIGINT",
+    "routing_invariants": "job STRING, records BIGINT, outputs BIGINT, validation_errors BIGINT, "
+                          "dead_letters BIGINT, holds_total BOOLEAN, holds_subset BOOLEAN",
+    "dead_letter_summary": "job STRING, stage STRING, code STRING, n BIGINT, distinct_keys BIGINT, "
+                           "first_ts TIMESTAMP, last_ts TIMESTAMP",
+    "field_fill_rates": "job STRING, field STRING, records BIGINT, null_n BIGINT, empty_n BIGINT, filled_n BIGINT",
+    "validation_breakdown": "job STRING, reason STRING, n BIGINT",
+    "unknown_field_counts": "job STRING, name STRING, n BIGINT",
+    "error_patterns": "job STRING, stage STRING, code STRING, line INT, column INT, pattern STRING, n BIGINT, "
+                      "distinct_keys BIGINT",
+}
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    run = run_all_jobs(spark, data_dir)
+    if not run.jobs:
+        return spark.createDataFrame([], REPORT_COLUMNS[name])
+    return getattr(reports, name)(run)
+
+
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published rows per job, destination, failure stage and failure code."""
-    return reports.route_counts(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "route_counts")
 
 
 def routing_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per started job, whether records read = outputs + dead letters and validation errors ⊆ dead letters."""
-    return reports.routing_invariants(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "routing_invariants")
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per job, stage and code with counts, distinct keys and source time range."""
-    return reports.dead_letter_summary(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "dead_letter_summary")
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and output field, how many published records leave it null, empty or filled."""
-    return reports.field_fill_rates(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "field_fill_rates")
 
 
 def validation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's records by validation outcome: the first reason class that applies, or VALID."""
-    return reports.validation_breakdown(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "validation_breakdown")
 
 
 def unknown_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, how many records' stylesheet results carry each child name the schema lacks."""
-    return reports.unknown_field_counts(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "unknown_field_counts")
 
 
 def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters of all jobs by failure, parser position and masked message class."""
-    return reports.error_patterns(run_all_jobs(spark, data_dir))
+    return _report(spark, data_dir, "error_patterns")
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB,

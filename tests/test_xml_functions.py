@@ -137,3 +137,17 @@ def test_xpath_strings_match_xpath_string_from_one_parse(fns):
     builtin = [df.select(F.xpath_string("v", F.lit(p))).first()[0] for p in paths]
     assert mine == builtin == ["a<b>&c", " 1 ", "pq", "p", "", ""]
     assert _one(fns, jvm.xpath_strings(F.col("v"), paths), "<o>") is None
+
+
+def test_transforms_and_failing_validations_interleave_on_one_thread(fns):
+    # alternate rows that transform (with comments) and rows that fail validation (with comments)
+    texts = []
+    for i in range(200):
+        texts.append(f"<some><!--c{i}--><a><foo>{i % 3}</foo></a></some>")
+        texts.append(f"<foo><!--x-->{i}</foo><bad/>")
+    df = fns.createDataFrame([(t,) for t in texts], "v string").coalesce(1)
+    rows = df.select(jvm.transform(F.lit(FLAT_XSLT), F.col("v")).alias("t"),
+                     jvm.validate(F.lit(SCALAR_XSD), F.col("v")).alias("val"),
+                     jvm.root_element(F.col("v")).alias("root")).collect()
+    assert all(r.t.result is not None for r in rows[0::2])
+    assert all(r.val.reason == "NOT_WELL_FORMED" and r.root is None for r in rows[1::2])

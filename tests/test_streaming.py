@@ -88,3 +88,20 @@ def test_streamed_upserts_equal_one_batch_merge(spark, tmp_path):
                         target, str(tmp_path / "ck")).awaitTermination()
     streamed = {r.key: (r.record.id, r.src_offset) for r in read_latest(spark, target).collect()}
     assert streamed == {"k1": ("c", 3), "k3": ("d", 5)}
+
+
+def test_stream_progress_carries_route_counters(spark, tmp_path):
+    config = write_folder(spark, str(tmp_path / "cfg"), [m for b in BATCHES for m in b])
+    landing = str(tmp_path / "landing")
+    for batch in BATCHES:
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = start_convert_stream(read_message_stream(spark, landing, files_per_batch=1), spark, config,
+                                 "t-convert", str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    totals = {}
+    for progress in query.recentProgress:
+        for name, n in progress.observedMetrics.get("routes", {}).asDict().items():
+            totals[name] = totals.get(name, 0) + n
+    batch = q.convert_and_route(spark, config, "t-convert").groupBy("dest_topic", "stage", "code").count().collect()
+    assert {k: v for k, v in totals.items() if v} == {
+        f"{r.dest_topic}|{r.stage or ''}|{r.code or ''}": r["count"] for r in batch}

@@ -6,6 +6,7 @@ import re
 
 from fixtures import doc, message, write_folder
 from xmlflux.plans import queries as q
+from xmlflux.plans.runs import run_job
 
 
 def _plan(df) -> str:
@@ -17,7 +18,7 @@ def _plan(df) -> str:
 
 def test_conversion_plan(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path), [message("in.a", 0, 1, "k", doc("a"))])
-    for df in (q.convert_and_route(spark, folder, "t-convert"), q.output_records(spark, folder, "t-convert"),
+    for df in (run_job(spark, folder, "t-convert").published(), q.output_records(spark, folder, "t-convert"),
                q.dead_letter_records(spark, folder, "t-convert")):
         plan = _plan(df)
         for fn in ("xmlflux_validate(", "xmlflux_transform(", "xmlflux_flatten("):

@@ -132,15 +132,20 @@ def route_rows(converted: DataFrame, jobs: list[Job], extra: list | None = None)
     return routed.select("job", "route", *routed_columns(), *(extra or [])).distinct()
 
 
-def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False) -> DataFrame:
+def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False,
+                 broker_columns: bool = False) -> DataFrame:
     """Every published row: destination, source position, key, failure and framed value.
 
-    Verbatim copies of one broker record give identical rows; ``distinct`` keeps one. The
-    de-duplication runs on these compact rows, after the map-side conversion, so raw payloads
-    are never shuffled, and a hot group of copies collapses in the map-side partial aggregate.
+    With ``broker_columns`` the rows also carry what a broker record needs: the input key
+    bytes (``key_bytes``) and headers. Verbatim copies of one broker record give identical
+    rows; ``distinct`` keeps one. The de-duplication runs on these compact rows, after the
+    map-side conversion, so raw payloads are never shuffled, and a hot group of copies
+    collapses in the map-side partial aggregate.
     """
     routed = destination_columns(routes(converted), jobs)
     cols = (["job"] if with_job else []) + routed_columns() + [encoded_value(jobs).alias("value")]
+    if broker_columns:
+        cols += [F.col("key").alias("key_bytes"), "headers"]
     return routed.select(*cols).distinct()
 
 

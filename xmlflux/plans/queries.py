@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -277,13 +278,35 @@ def attach_schema_id(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 
 # --- whole jobs -------------------------------------------------------------------------------
 
+PUBLISHED_COLUMNS = ["dest_topic", "src_topic", "src_partition", "src_offset", "key", "stage", "code",
+                     "schema_id", "value"]
+
+
+def publish_run(spark: SparkSession, run: Run, name: str, with_job: bool = False) -> DataFrame:
+    """Write every destination of a run in one pass and return the published rows, read back.
+
+    The rows go to one folder partitioned by destination topic, each carrying the broker
+    record's key bytes and headers besides the published columns. Per-route counters are
+    collected while writing and logged.
+    """
+    root = scratch_path(spark, name)
+    observation = Observation("routes")
+    rows = route.observe_routes(run.published(with_job=with_job, broker_columns=True), run.jobs, observation)
+    rows.write.mode("overwrite").partitionBy("dest_topic").parquet(root)
+    LOG.info("%s routes: %s", name, {k: v for k, v in observation.get.items() if v})
+    return spark.read.parquet(root).select(*(["job"] if with_job else []), *PUBLISHED_COLUMNS)
+
+
 def convert_and_route(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
-    """Run the job in batch: every published row of the output, validation-error and dead-letter topics."""
-    return _run(spark, data_dir, job).published()
+    """Run the job in batch: write its output, validation-error and dead-letter topics, return their rows."""
+    return publish_run(spark, _run(spark, data_dir, job), "convert-and-route")
 
 
 def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every job that can start over one scan of the dump; jobs that cannot start are logged."""
+    """Run every job that can start over one scan of the dump and write all their topics.
+
+    Jobs that cannot start are logged with their reason and add no rows.
+    """
     run = run_all_jobs(spark, data_dir)
     for name, reason, detail in run.not_started:
         LOG.warning("job %s not started: %s: %s", name, reason, detail)
@@ -291,7 +314,7 @@ def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "job STRING, dest_topic STRING, src_topic STRING, src_partition INT, "
                                          "src_offset BIGINT, key STRING, stage STRING, code STRING, "
                                          "schema_id INT, value BINARY")
-    return run.published(with_job=True)
+    return publish_run(spark, run, "convert-all-jobs", with_job=True)
 
 
 def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
@@ -432,16 +455,22 @@ def write_avro_files(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
     run = _run(spark, data_dir, job)
     started = run.jobs[0]
     root = scratch_path(spark, "avro")
-    out = run.converted.where(F.col("stage").isNull()).select(*RECORD, route.record_struct(started).alias("r")) \
-        .distinct().select("r.*")
-    sinks.write_avro_files(out, f"{root}/{started.output_topic}", started.output_schema.text)
+    # one compact, de-duplicated projection feeds all three writes; the payloads are not kept
     key = route.original_key(F.col("key_text"))
-    ve = route.validation_error_records(run.converted).select(*RECORD, "ValidationError", "OriginalMessageKey")
-    sinks.write_avro_files(ve.distinct(), f"{root}/{started.validation_error_topic}",
-                           started.validation_error_schema.text)
-    dl = run.converted.where(F.col("stage").isNotNull()).select(
-        *RECORD, F.col("message").alias("Exception"), key.alias("OriginalMessageKey"))
-    sinks.write_avro_files(dl.distinct(), f"{root}/{started.dead_letter_topic}", started.dead_letter_schema.text)
+    compact = run.converted.select(
+        *RECORD, "stage", "is_valid", route.record_struct(started).alias("r"),
+        F.col("v_message").alias("ValidationError"), F.col("message").alias("Exception"),
+        key.alias("OriginalMessageKey"),
+    ).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_avro_files(compact.where(F.col("stage").isNull()).select("r.*"),
+                               f"{root}/{started.output_topic}", started.output_schema.text)
+        sinks.write_avro_files(compact.where(~F.col("is_valid")), f"{root}/{started.validation_error_topic}",
+                               started.validation_error_schema.text)
+        sinks.write_avro_files(compact.where(F.col("stage").isNotNull()), f"{root}/{started.dead_letter_topic}",
+                               started.dead_letter_schema.text)
+    finally:
+        compact.unpersist()
     return sinks.read_avro_files(spark, f"{root}/{started.output_topic}")
 
 

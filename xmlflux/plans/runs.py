@@ -22,8 +22,8 @@ class Run:
     not_started: list[tuple]
     converted: DataFrame
 
-    def published(self, with_job: bool = False) -> DataFrame:
-        return publish_rows(self.converted, self.jobs, with_job=with_job)
+    def published(self, with_job: bool = False, broker_columns: bool = False) -> DataFrame:
+        return publish_rows(self.converted, self.jobs, with_job=with_job, broker_columns=broker_columns)
 
 
 def run_job(spark: SparkSession, data_dir: str, job: str, records: DataFrame | None = None) -> Run:

@@ -406,17 +406,13 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
     resumed = records.join(commits, ["topic", "partition"], "left").where(
         F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed")
     run = Run([started], [], stages.convert(spread_for_parsing(resumed), [started]))
-    out_root = scratch_path(spark, "resume-from-commits")
-    published = run.published()
-    observation = Observation("routes")
-    route.observe_routes(published, run.jobs, observation).write.mode("overwrite").partitionBy(
-        "dest_topic").parquet(out_root + "/published")
-    LOG.info("%s routes: %s", job, {k: v for k, v in observation.get.items() if v})
+    published = publish_run(spark, run, "resume-from-commits")
+    # commit only after the published rows are written
     next_offsets = resumed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     next_offsets.select(F.lit(job).alias("group_id"), "topic", "partition", "committed_offset",
                         F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")) \
-        .write.mode("append").parquet(commit_log or out_root + "/commits")
-    return spark.read.parquet(out_root + "/published").select(*published.columns)
+        .write.mode("append").parquet(commit_log or scratch_path(spark, "commits"))
+    return published
 
 
 # --- publishing -------------------------------------------------------------------------------

@@ -142,3 +142,25 @@ def test_only_xml_1_0_documents_are_valid(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path), rows)
     got = {r.offset: (r.is_valid, r.code) for r in q.validate_xml(spark, folder, "t-convert").collect()}
     assert got == {1: (False, "INVALID_XML"), 2: (True, None), 3: (True, None)}
+
+
+def test_resume_from_commits_reads_from_the_commit_in_force(spark, tmp_path):
+    import datetime as dt
+
+    from fixtures import T0
+
+    rows = [message("in.a", p, o, f"k{o}", doc(f"d{o}")) for p in (0, 1, 2) for o in range(10, 20)]
+    commits = [
+        ("t-convert", "in.a", 0, 12, T0, None),
+        ("t-convert", "in.a", 0, 15, T0 + dt.timedelta(hours=1), None),  # latest commit wins
+        ("t-convert", "in.a", 0, 14, T0 + dt.timedelta(hours=1), None),  # tie: larger offset wins
+        ("t-convert", "in.a", 1, 3, T0, None),  # below the first offset: read from the start
+        ("other-group", "in.a", 2, 18, T0, None),  # another group's commit does not count
+    ]
+    folder = write_folder(spark, str(tmp_path / "data"), rows, commits=commits)
+    log_path = str(tmp_path / "commits")
+    got = q.resume_from_commits(spark, folder, "t-convert", commit_log=log_path).collect()
+    read = sorted({(r.src_partition, r.src_offset) for r in got})
+    assert read == [(0, o) for o in range(15, 20)] + [(p, o) for p in (1, 2) for o in range(10, 20)]
+    new = {(r.partition, r.committed_offset) for r in spark.read.parquet(log_path).collect()}
+    assert new == {(0, 20), (1, 20), (2, 20)}

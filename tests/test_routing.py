@@ -164,3 +164,27 @@ def test_resume_from_commits_reads_from_the_commit_in_force(spark, tmp_path):
     assert read == [(0, o) for o in range(15, 20)] + [(p, o) for p in (1, 2) for o in range(10, 20)]
     new = {(r.partition, r.committed_offset) for r in spark.read.parquet(log_path).collect()}
     assert new == {(0, 20), (1, 20), (2, 20)}
+
+
+def test_retried_topic_write_leaves_no_duplicates(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from xmlflux.sources.sinks import read_topic, write_topics
+
+    rows = q.convert_and_route(spark, folder, "t-convert").select(
+        F.col("dest_topic").alias("topic"), F.encode("key", "UTF-8").alias("key"), "value",
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+    root = str(tmp_path / "topics")
+    write_topics(rows, root)
+    write_topics(rows, root)  # the same run again, as after a failure
+    assert read_topic(spark, root, "out.dlq").count() == len(CASES) - 3
+    assert read_topic(spark, root, "out").count() == 3
+
+
+def test_avro_files_read_back_as_the_output_records(spark, folder):
+    got = sorted(tuple(r) for r in q.write_avro_files(spark, folder, "t-convert").collect())
+    want = sorted(tuple(r.record) for r in q.output_records(spark, folder, "t-convert").collect())
+    assert got == want and len(got) == 3
+    published = {bytes(r.value) for r in q.write_records(spark, folder, "t-convert").collect()}
+    assert published == {bytes(r.value) for r in q.convert_and_route(spark, folder, "t-convert").collect()
+                         if r.dest_topic == "out"}

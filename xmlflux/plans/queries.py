@@ -20,7 +20,7 @@ from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
 from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings
 from xmlflux.operators.reshape import reshape_xpath as reshape_by_paths
 from xmlflux.plans import log, reports
-from xmlflux.plans.runs import Run, run_all_jobs, run_job
+from xmlflux.plans.runs import Run, run_all_jobs, run_job, validate_all_jobs
 from xmlflux.session import scratch_path
 from xmlflux.sources import config, sinks
 from xmlflux.sources.tables import ConfigTables, messages, read_table
@@ -348,7 +348,7 @@ REPORT_COLUMNS = {
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    run = run_all_jobs(spark, data_dir)
+    run = validate_all_jobs(spark, data_dir) if name == "validation_breakdown" else run_all_jobs(spark, data_dir)
     if not run.jobs:
         return spark.createDataFrame([], REPORT_COLUMNS[name])
     return getattr(reports, name)(run)

@@ -26,7 +26,9 @@ def routing_invariants(run: Run) -> DataFrame:
     """Per started job: records read = outputs + dead letters, and validation errors ⊆ dead letters."""
     spark = run.converted.sparkSession
     started = spark.createDataFrame([(j.name,) for j in run.jobs], "job string")
-    counted = run.converted.select(*JOB_RECORD).distinct().groupBy("job").agg(F.count(F.lit(1)).alias("records"))
+    # counted from the records read, independently of the conversion and without any parsing
+    read = run.records if run.records is not None else run.converted
+    counted = read.select(*JOB_RECORD).distinct().groupBy("job").agg(F.count(F.lit(1)).alias("records"))
     records = started.join(counted, "job", "left").select(
         "job", F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"))
     rows = route_rows(run.converted, run.jobs)
@@ -77,21 +79,25 @@ def field_fill_rates(run: Run) -> DataFrame:
                     .cast("array<string>"))
     fields = outputs.select("job", F.posexplode(names).alias("i", "field"), "values").select(
         "job", "field", F.col("values")[F.col("i")].alias("v"))
+    # every published record gives exactly one row per declared field, so the row count is records
     counted = fields.groupBy("job", "field").agg(
+        F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("v").isNull()).alias("null_n"),
         F.count_if(F.col("v") == "").alias("empty_n"),
         F.count_if(F.col("v") != "").alias("filled_n"),
     )
-    records = outputs.groupBy("job").agg(F.count(F.lit(1)).alias("records"))
     declared = spark.createDataFrame(
         [(j.name, f) for j in run.jobs for f in j.output_schema.field_names], "job string, field string")
     zero = F.lit(0).cast("long")
-    return declared.join(records, "job", "left").join(counted, ["job", "field"], "left").select(
+    return declared.join(counted, ["job", "field"], "left").select(
         "job", "field", *[F.coalesce(F.col(c), zero).alias(c) for c in ["records", "null_n", "empty_n", "filled_n"]])
 
 
 def validation_breakdown(run: Run) -> DataFrame:
-    """Records per job by validation outcome: the first reason class that applies, or VALID."""
+    """Records per job by validation outcome: the first reason class that applies, or VALID.
+
+    Needs only validated records (``plans.runs.validate_all_jobs``).
+    """
     reasons = run.converted.select(*JOB_RECORD, F.coalesce(F.col("v_reason"), F.lit("VALID")).alias("reason"))
     return reasons.distinct().groupBy("job", "reason").agg(F.count(F.lit(1)).alias("n"))
 

@@ -229,11 +229,17 @@ def dead_letter_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
 
 
 def merge_dead_letters(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
-    """Dead letters of the validate-or-transform branch and of the bind branch, as one stream."""
-    rows = _dead_letters(_run(spark, data_dir, job))
+    """Dead letters of the validate-or-transform branch and of the bind branch, as one stream.
+
+    The dead letters are converted once and kept as a table under the checkpoint folder; both
+    branches read it, so the union does not convert every record twice.
+    """
+    path = scratch_path(spark, "dead-letters")
+    _dead_letters(_run(spark, data_dir, job)).distinct().write.parquet(path)
+    rows = spark.read.parquet(path)
     early = rows.where(F.col("stage").isin("validate", "transform"))
     late = rows.where(F.col("stage") == "bind")
-    return route.merge_dead_letters(early, late).distinct()
+    return route.merge_dead_letters(early, late)
 
 
 def error_reason_text(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:

@@ -26,8 +26,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="xmlflux-checkpoint-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        pass  # the context's checkpoint folder, set above, is what later calls read
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -55,7 +55,9 @@ def hot_keys(messages: DataFrame, k: int = 10) -> DataFrame:
         unique_records(messages.where(F.col("key").isNotNull()), "key")
         .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     )
-    ranked = top_k(counts, ["topic"], k, [F.col("n").desc(), F.col("key").asc()], spread_col="key")
+    # one ranking bucket per core at least: each first-step window holds a topic's keys / buckets
+    buckets = max(64, messages.sparkSession.sparkContext.defaultParallelism)
+    ranked = top_k(counts, ["topic"], k, [F.col("n").desc(), F.col("key").asc()], spread_col="key", buckets=buckets)
     return ranked.select("topic", F.col("rank").cast("int"), decode_text(F.col("key")).alias("key"), "n")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlflux.llm import licenses, mixing, packing, quality, sharding
+from xmlflux.llm import licenses, mixing, packing, quality, sharding, suffixes
 
 SHARDS = {f"shard-{i:03d}": 1.0 for i in range(64)}
 
@@ -39,3 +39,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(documents(spark, data_dir))
     columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
     return pieces.select(*columns)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without the passages of 400 bytes and more that occur elsewhere."""
+    return suffixes.remove_repeats(documents(spark, data_dir)).drop("kept_bytes")

@@ -138,3 +138,8 @@ def mix_sources(
     )
     position = (slot * block_rows + F.col("_row") % block_rows).cast("long").alias("mix_position")
     return placed.select(*(ranked[c] for c in docs.columns if c != "mix_position"), position)
+
+
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """All rows and columns of ``docs``, stored in mixed order: each file holds a stretch of it."""
+    return mix_sources(docs, weights).orderBy("mix_position").drop("mix_position")

@@ -11,8 +11,10 @@ length below which it says nothing.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,26 +136,24 @@ def language_references(docs: DataFrame, common_words: int = 40, min_words: int
     return found
 
 
-def judge_quality(
+def judge(
     docs: DataFrame,
     *,
     max_class_distance: float = 0.2,
     max_word_distance: float = 0.4,
     min_class_chars: int = 100,
     min_words: int = 30,
-) -> DataFrame:
-    """Measures, distances and verdict of every document: one row each, copies included.
+) -> Callable[[list, list[str], list], dict]:
+    """A function that judges texts (ids, texts, languages) against the languages of ``docs``.
 
-    ``docs`` needs doc_id, text and lang; other columns are ignored. A text fails at once with
-    fewer than 20 words or when more than 30 % of its words lie in repeated eight-word runs.
-    Otherwise it is rejected if its character classes (from ``min_class_chars`` characters) or its
-    common words (from ``min_words`` words) are further from its language than allowed. A null
-    text is empty and fails; a null language is a language of its own; an empty table gives an
-    empty result.
+    A text fails at once with fewer than 20 words or when more than 30 % of its words lie in
+    repeated eight-word runs. Otherwise it is rejected if its character classes (from
+    ``min_class_chars`` bytes) or its common words (from ``min_words`` words) are further from its
+    language than allowed.
     """
     references = language_references(docs)
 
-    def judge(ids, texts, langs):
+    def run(ids, texts, langs):
         common = {}  # the words' hashes in order, and their shares in that order
         for lang, (_, words, shares) in references.items():
             order = np.argsort(hashes(words))
@@ -182,6 +182,29 @@ def judge_quality(
             )
         return out
 
+    return run
+
+
+def judge_quality(docs: DataFrame, **limits: float) -> DataFrame:
+    """Measures, distances and verdict of every document: one row each, copies included.
+
+    ``docs`` needs doc_id, text and lang; other columns are ignored, and ``limits`` are those of
+    :func:`judge`. A null text is empty and fails; a null language is a language of its own; an
+    empty table gives an empty result.
+    """
     return map_texts(
-        docs, judge, f"{MEASURES}, base_failed boolean, kept boolean, class_distance double, word_distance double", "lang"
+        docs, judge(docs, **limits),
+        f"{MEASURES}, base_failed boolean, kept boolean, class_distance double, word_distance double", "lang",
     )
+
+
+def drop_poor(docs: DataFrame, **limits: float) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    verdict = judge(docs, **limits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, langs = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("text", "lang"))
+            yield batch.filter(pa.array(verdict(None, [t or "" for t in texts], langs)["kept"], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlflux.llm import licenses, mixing, packing, quality, sharding, suffixes
+from xmlflux.llm import licenses, mixing, packing, quality, sharding, similar, suffixes
 
 SHARDS = {f"shard-{i:03d}": 1.0 for i in range(64)}
 
@@ -44,3 +44,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without the passages of 400 bytes and more that occur elsewhere."""
     return suffixes.remove_repeats(documents(spark, data_dir)).drop("kept_bytes")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of equal texts, its links to near copies and its group."""
+    return similar.near_copies(documents(spark, data_dir)).drop("row")

@@ -101,6 +101,13 @@ def _elected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names)
 
 
+def _texts(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, then what names a text in joins (a hash and its size), then its UTF-8 bytes."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    names = F.xxhash64("doc_id", "text").alias("_row"), F.octet_length(data).alias("_size")
+    return docs.select(*columns, *names, data.alias("_data"))
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The last column compressed, so that texts move in less than half their size."""
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -287,23 +294,28 @@ def _merged(table: pa.Table) -> pa.Table:
     )
 
 
+def without(data: bytes, parts: list[dict] | None) -> tuple[bytes, int]:
+    """What is left of a text without the given parts, and how many runs these form."""
+    left, at, runs = [], 0, []
+    for start, end in sorted((x["start"], x["end"]) for x in parts or ()):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    for start, end in runs:
+        left.append(data[at:start])
+        at = end
+    return b"".join([*left, data[at:]]), len(runs)
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
         for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = unpack(text)
-            left, at, runs = [], 0, []
-            for x in sorted((x["start"], x["end"]) for x in spans or ()):
-                if runs and x[0] <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], x[1])
-                else:
-                    runs.append([*x])
-            for start, end in runs:
-                left.append(data[at:start])
-                at = end
-            rest = b"".join([*left, data[at:]])
-            out.append((doc_id, len(data), len(data) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), rest))
+            rest, runs = without(data, spans)
+            out.append((doc_id, len(data), len(data) - len(rest), runs, hashlib.sha256(rest).hexdigest(), rest))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         columns = zip(*out, strict=True) if out else [[]] * 6
         yield pa.RecordBatch.from_arrays(
@@ -312,27 +324,16 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
-    """Each document without the passages that occur elsewhere, as ``kept_bytes``.
-
-    A byte goes if a string of 400 bytes that covers it also starts anywhere else in the table,
-    the same document included; all occurrences go. One row per row of ``docs``, with n_bytes,
-    n_removed, n_spans (runs removed) and kept_sha256. A null text is empty; a null doc_id stays
-    null; shorter texts stay whole; other columns are ignored.
+def repeated_parts(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
+    """The ``_parts`` (start, end) of texts covered by strings that start more than once.
 
+    Texts are named by ``_row``, a hash of doc_id and text, and ``_size`` in bytes; parts may overlap.
     Memory is bounded by ``range_size`` distinct suffixes a task and by the longest text. A range
     may end amid equal prefixes, so windows at its ends are compared once more across ranges.
     """
-    spark = docs.sparkSession
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"),
-        F.octet_length(data).alias("size"), data.alias("data"),
-    )
-    packed = texts.mapInArrow(_packed, texts.schema)
+    texts = _texts(docs).toDF("row", "size", "data").where(F.col("size") >= LENGTH)
     places = keep(
-        texts.where(F.col("size") >= LENGTH).select("row", "size", "data")
-        .mapInArrow(_elected, "gram long, span long, row long, size int, first int, shape int"),
+        texts.mapInArrow(_elected, "gram long, span long, row long, size int, first int, shape int"),
         "suffixes",
     )
     stretches = places.groupBy("gram", "span").agg(
@@ -343,7 +344,7 @@ def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
         F.collect_list(F.struct("gram", "span", "n", "first", "shape")).alias("wanted")  # of one text
     )
     keys = keep(
-        packed.where(F.col("size") >= LENGTH).join(wanted, ["row", "size"]).select("data", "wanted")
+        texts.mapInArrow(_packed, texts.schema).join(wanted, ["row", "size"]).select("data", "wanted")
         .mapInArrow(_cut, "gram long, span long, n long, shape int, key binary"),
         "suffix-keys",
     )
@@ -376,13 +377,51 @@ def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
     again = across.groupBy("print").count().where("count > 1").select("print")
     across = across.where("not known").join(again, "print").select("gram", "span", "from", "to")
     found = hits.where("print is null").select("gram", "span", "from", "to").unionByName(across)
-    removed = (
+    return (
         places.join(found, ["gram", "span"])
-        .select("row", "size", F.struct(
+        .select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.struct(
             (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + LENGTH).alias("end")
         ).alias("part"))
-        .groupBy("row", "size").agg(F.collect_set("part").alias("parts"))  # of one text
+        .groupBy("_row", "_size").agg(F.collect_set("part").alias("_parts"))  # of one text
     )
-    return packed.join(removed, ["row", "size"], "left").select("doc_id", "data", "parts").mapInArrow(
+
+
+def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
+    """Each document without the passages that occur elsewhere, as ``kept_bytes``.
+
+    A byte goes if a string of 400 bytes that covers it also starts anywhere else in the table,
+    the same document included; all occurrences go. One row per row of ``docs``, with n_bytes,
+    n_removed, n_spans (runs removed) and kept_sha256. A null text is empty; a null doc_id stays
+    null; shorter texts stay whole; other columns are ignored.
+    """
+    removed = repeated_parts(docs, range_size=range_size)
+    texts = _texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), "doc_id")
+    packed = texts.mapInArrow(_packed, texts.schema)
+    return packed.join(removed, ["_row", "_size"], "left").select("doc_id", "_data", "_parts").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary"
     )
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the passages that occur elsewhere cut out of ``text``.
+
+    All rows and columns stay; a column ``n_chars`` is counted anew. Bytes left of a character
+    that a cut splits go too.
+    """
+    columns = docs.columns
+    at = columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.columns[-1].to_pylist()
+            texts = [
+                without(t.encode("utf-8", "surrogatepass"), own)[0].decode("utf-8", "ignore") if own else t
+                for t, own in zip(batch.column(at).to_pylist(), parts, strict=True)
+            ]
+            kept = [*batch.columns[:-1]]
+            kept[at] = pa.array(texts, kept[at].type)
+            yield pa.RecordBatch.from_arrays(kept, columns)
+
+    rows = _texts(docs, *columns).drop("_data").join(repeated_parts(docs), ["_row", "_size"], "left")
+    cut = rows.select(*columns, "_parts").mapInArrow(run, docs.schema)
+    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else cut

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlflux.llm import licenses, mixing, packing, quality, sharding, similar, suffixes
+from xmlflux.llm import licenses, mixing, packing, quality, sharding, similar, suffixes, vectors
 
 SHARDS = {f"shard-{i:03d}": 1.0 for i in range(64)}
 
@@ -49,3 +49,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of equal texts, its links to near copies and its group."""
     return similar.near_copies(documents(spark, data_dir)).drop("row")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to near copies and the group they form."""
+    return vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlflux.llm import licenses, mixing, packing, quality, sharding, similar, suffixes, vectors
+from xmlflux.llm import language_model, licenses, mixing, packing, quality, sharding, similar, suffixes, vectors
 
 SHARDS = {f"shard-{i:03d}": 1.0 for i in range(64)}
 
@@ -54,3 +54,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to near copies and the group they form."""
     return vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is by a language model, and by counts of single words."""
+    return language_model.score_texts(documents(spark, data_dir))

@@ -37,7 +37,7 @@ def first_weights() -> np.ndarray:
 
 
 def forward(w: Weights, x: np.ndarray) -> tuple:
-    """Logits of the next class at every place of the windows ``x``, and what led to them."""
+    """The last hidden layer at every place of the windows ``x``, and what led to it."""
     h = w["embed"][x] + w["place"]
     q, k, v = (h @ w["q"]) * np.float32(WIDTH**-0.5), h @ w["k"], h @ w["v"]
     a = q @ k.transpose(0, 2, 1)
@@ -48,12 +48,13 @@ def forward(w: Weights, x: np.ndarray) -> tuple:
     c = a @ v
     u = h + c @ w["o"]
     g = np.maximum(u @ w["w1"] + w["b1"], 0)
-    return g @ w["w2"] + w["b2"], h, q, k, v, a, c, u, g
+    return g, h, q, k, v, a, c, u
 
 
 def gradient(w: Weights, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean loss of the targets ``y`` (-1: none), and its gradient."""
-    z, h, q, k, v, a, c, u, g = forward(w, x)
+    g, h, q, k, v, a, c, u = forward(w, x)
+    z = g @ w["w2"] + w["b2"]
     z = np.exp(z - z.max(axis=2, keepdims=True))
     z /= z.sum(axis=2, keepdims=True)
     real = (y >= 0) / np.float32(max(1, np.count_nonzero(y >= 0)))
@@ -114,17 +115,20 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return joined[at], np.where(new, joined[np.minimum(at + 1, len(joined) - 1)], -1), which
 
 
-def class_scores(w: Weights, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
-    """Log10 probability of each text's classes; every token is scored once."""
+def class_scores(w: Weights, texts: list[np.ndarray], at_once: int = 32) -> np.ndarray:
+    """Log10 probability of each text's classes; every token is scored once.
+
+    Few windows are read at once, so that their numbers stay in the processor's cache.
+    """
     x, y, which = windows(texts)
     total = np.zeros(len(texts))
     for i in range(0, len(x), at_once):
-        z = forward(w, x[i : i + at_once])[0]
         own = y[i : i + at_once]
-        top = z.max(axis=2)
-        found = np.take_along_axis(z, np.maximum(own, 0)[..., None], 2)[..., 0] - top
-        z -= top[..., None]
-        np.exp(z, out=z)
-        found -= np.log(z.sum(axis=2))
-        total += np.bincount(which[i : i + at_once], np.where(own >= 0, found, 0).sum(axis=1), len(texts))
+        new = own >= 0
+        z = forward(w, x[i : i + at_once])[0][new] @ w["w2"] + w["b2"]
+        own = own[new]
+        found = z[np.arange(len(own)), own].astype(float)
+        np.exp(np.minimum(z, 80, out=z), out=z)
+        found -= np.log(z.sum(axis=1))
+        total += np.bincount(np.repeat(which[i : i + at_once], new.sum(axis=1)), found, len(texts))
     return total / LOG10

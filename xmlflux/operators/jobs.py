@@ -47,19 +47,15 @@ def assign_jobs(records: DataFrame, jobs: list[Job]) -> DataFrame:
     return subscribed.withColumn("job", F.explode(names))
 
 
+PARSE_PARTITIONS = "spark.xmlflux.parsePartitions"
+
+
 def spread_for_parsing(records: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+    """Deal records round-robin over as many partitions as ``spark.xmlflux.parsePartitions`` says.
 
-    Parsing is CPU-bound, and a small dump stored as one row group scans as a single task. Only
-    then are the rows dealt round-robin over twice as many partitions as cores: that spreads
-    them evenly whatever their keys, even when many rows are copies of one record (hashing the
-    record identity would send all copies to one task). Spark sorts each partition before
-    dealing, so a retried task deals the same rows. Large inputs scan in many partitions and
-    are left as they are.
+    Parsing is CPU-bound, and a dump stored in few large row groups scans in few tasks; dealing
+    the rows out spreads them evenly, copies of one record included. Unset, records are parsed
+    where they are read, whatever their number.
     """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(2 * cores)
+    partitions = records.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return records.repartition(int(partitions)) if partitions and not records.isStreaming else records

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmlflux.functions import jvm
-from xmlflux.operators.convert import decode_text, unsafe_payload
+from xmlflux.operators.convert import NOT_XML_1_0, decode_text, unsafe_payload
 from xmlflux.operators.scan import running_max, top_k
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -196,7 +196,7 @@ def root_element_counts(messages: DataFrame) -> DataFrame:
     """Records per topic by the root element's local name and namespace of well-formed payloads."""
     jvm.ensure_registered(messages.sparkSession)
     text = decode_text(F.col("value"))
-    root = F.when(text.isNotNull() & ~unsafe_payload(text), jvm.root_element(text))
+    root = F.when(text.isNotNull() & ~unsafe_payload(text) & ~text.rlike(NOT_XML_1_0), jvm.root_element(text))
     recs = unique_records(messages, root.alias("r"))
     return recs.groupBy(F.col("r.root").alias("root"), F.col("r.ns").alias("ns"), "topic").agg(
         F.count(F.lit(1)).alias("n")).select("topic", "root", "ns", "n")

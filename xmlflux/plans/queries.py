@@ -7,9 +7,11 @@ session's shared checkpoint folder and return what was written, read back.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,6 +288,8 @@ def attach_schema_id(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 
 PUBLISHED_COLUMNS = ["dest_topic", "src_topic", "src_partition", "src_offset", "key", "stage", "code",
                      "schema_id", "value"]
+PUBLISHED_SCHEMA = ("job STRING, dest_topic STRING, src_topic STRING, src_partition INT, src_offset BIGINT, key STRING, "
+                    "stage STRING, code STRING, schema_id INT, value BINARY")
 
 
 def publish_run(spark: SparkSession, run: Run, name: str, with_job: bool = False) -> DataFrame:
@@ -300,7 +304,7 @@ def publish_run(spark: SparkSession, run: Run, name: str, with_job: bool = False
     rows = route.observe_routes(run.published(with_job=with_job, broker_columns=True), run.jobs, observation)
     rows.write.mode("overwrite").partitionBy("dest_topic").parquet(root)
     LOG.info("%s routes: %s", name, {k: v for k, v in observation.get.items() if v})
-    return spark.read.parquet(root).select(*(["job"] if with_job else []), *PUBLISHED_COLUMNS)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(root).select(*(["job"] if with_job else []), *PUBLISHED_COLUMNS)
 
 
 def convert_and_route(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
@@ -317,9 +321,7 @@ def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, reason, detail in run.not_started:
         LOG.warning("job %s not started: %s: %s", name, reason, detail)
     if not run.jobs:
-        return spark.createDataFrame([], "job STRING, dest_topic STRING, src_topic STRING, src_partition INT, "
-                                         "src_offset BIGINT, key STRING, stage STRING, code STRING, "
-                                         "schema_id INT, value BINARY")
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
     return publish_run(spark, run, "convert-all-jobs", with_job=True)
 
 
@@ -401,11 +403,15 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
 
     The commit in force is the group's latest commit of the partition (larger offset on ties).
     After the published rows are written, the next offset of every partition read is appended
-    to ``commit_log`` as the group's new commit.
+    to ``commit_log`` as the group's new commit, which the next run with that folder starts from.
     """
     started = config.start_job(ConfigTables(spark, data_dir), job)
+    history = read_table(spark, data_dir, "committed_offsets")
+    if commit_log:
+        with contextlib.suppress(AnalysisException):  # the first run makes the folder
+            history = history.unionByName(spark.read.schema(history.schema).parquet(commit_log))
     commits = (
-        log.latest_commits(read_table(spark, data_dir, "committed_offsets"))
+        log.latest_commits(history)
         .where(F.col("group_id") == job).drop("group_id")
     )
     records = assign_jobs(messages(spark, data_dir), [started])
@@ -423,33 +429,36 @@ def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
 
 # --- publishing -------------------------------------------------------------------------------
 
-def _publish(spark: SparkSession, data_dir: str, job: str, kind: str) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, job: str, kind: str, topics: str | None, run_id: str) -> DataFrame:
     """Write one destination of a run to its topic folder and read the topic back."""
     run = _run(spark, data_dir, job)
     routed = route.destination_columns(route.routes(run.converted), run.jobs)
     rows = routed.where(F.col("route") == kind).select(
         "dest_topic", "key", route.encoded_value(run.jobs).alias("value"), "headers", *RECORD
     ).distinct().select(F.col("dest_topic").alias("topic"), "key", "value", "headers")
-    root = scratch_path(spark, "topics")
-    sinks.write_topics(rows, root)
+    root = topics or scratch_path(spark, "topics")
+    sinks.write_topics(rows, root, run_id)
     dest = {route.OUTPUT: run.jobs[0].output_topic, route.VALIDATION_ERROR: run.jobs[0].validation_error_topic,
             route.DEAD_LETTER: run.jobs[0].dead_letter_topic}[kind]
     return sinks.read_topic(spark, root, dest)
 
 
-def write_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+def write_records(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, topics: str | None = None,
+                  run_id: str = "0") -> DataFrame:
     """Publish the job's converted records to its output topic folder and read the topic back."""
-    return _publish(spark, data_dir, job, route.OUTPUT)
+    return _publish(spark, data_dir, job, route.OUTPUT, topics, run_id)
 
 
-def write_validation_errors(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+def write_validation_errors(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, topics: str | None = None,
+                            run_id: str = "0") -> DataFrame:
     """Publish the job's validation-error records to their topic folder and read it back."""
-    return _publish(spark, data_dir, job, route.VALIDATION_ERROR)
+    return _publish(spark, data_dir, job, route.VALIDATION_ERROR, topics, run_id)
 
 
-def write_dead_letters(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+def write_dead_letters(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, topics: str | None = None,
+                       run_id: str = "0") -> DataFrame:
     """Publish the job's dead-letter records to their topic folder and read it back."""
-    return _publish(spark, data_dir, job, route.DEAD_LETTER)
+    return _publish(spark, data_dir, job, route.DEAD_LETTER, topics, run_id)
 
 
 def write_avro_files(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
@@ -478,35 +487,37 @@ def write_avro_files(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB)
 
 # --- streaming --------------------------------------------------------------------------------
 
-def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_message_stream(spark, data_dir.rstrip("/"), files_per_batch=1, file_glob="xml_messages.parquet")
+def _stream_source(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    # a stream can't take the path of a single file, but a pattern matches the dump as a file and as a folder
+    return read_message_stream(spark, f"{data_dir.rstrip('/')}/xml_messages.parque[t]", files_per_batch)
 
 
-def convert_stream(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+def convert_stream(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, files_per_batch: int | None = None) -> DataFrame:
     """Run the job as a stream over everything available, then read its output folder."""
     root = scratch_path(spark, "convert-stream")
-    query = start_convert_stream(_stream_source(spark, data_dir), spark, data_dir, job,
+    query = start_convert_stream(_stream_source(spark, data_dir, files_per_batch), spark, data_dir, job,
                                  f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/out").select(
-        "dest_topic", "src_topic", "src_partition", "src_offset", "key", "stage", "code", "schema_id", "value")
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/out").select(*PUBLISHED_COLUMNS)
 
 
-def hourly_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_route_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream all jobs and count published rows per job, destination and UTC hour of the source record."""
     root = scratch_path(spark, "hourly-route-counts")
-    query = start_hourly_route_counts(_stream_source(spark, data_dir), spark, data_dir,
+    query = start_hourly_route_counts(_stream_source(spark, data_dir, files_per_batch), spark, data_dir,
                                       f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
 
-def upsert_latest_records(spark: SparkSession, data_dir: str, job: str = ACCOUNTS_JOB) -> DataFrame:
-    """Merge the job's outputs and tombstones into a keyed table of latest records, and read it."""
+def upsert_latest_records(spark: SparkSession, data_dir: str, job: str = ACCOUNTS_JOB, target: str | None = None) -> DataFrame:
+    """Merge the job's outputs and tombstones into a keyed table of latest records, and read it.
+
+    ``target`` is the table's folder, which later runs merge into; by default a new one.
+    """
     run = _run(spark, data_dir, job)
     changes = upsert_changes(run.converted, route.record_struct(run.jobs[0]))
-    target = scratch_path(spark, "latest-records")
-    return merge_latest(spark, target, changes)
+    return merge_latest(spark, target or scratch_path(spark, "latest-records"), changes)
 
 
 # --- the broker log ---------------------------------------------------------------------------

@@ -97,9 +97,7 @@ def _coverage(tables: ConfigTables, config: DataFrame) -> DataFrame:
     matches = (
         written.join(registry, "subject", "left")
         .groupBy("job", "destination", "subject")
-        .agg(F.count_distinct(F.when(
-            F.col("written_json").isNotNull() & (F.col("registered_json") == F.col("written_json")),
-            F.col("schema_id"))).alias("ids"),
+        .agg(F.count_distinct(F.when(F.col("registered_json") == F.col("written_json"), F.col("version"))).alias("ids"),
             F.max(F.when(F.col("registered_json") == F.col("written_json"), F.col("schema_id"))).alias("any_id"))
     )
     return matches.join(latest, "subject", "left").select(
@@ -279,9 +277,3 @@ def start_job(tables: ConfigTables, name: str) -> Job:
     if failed:
         raise JobCannotStart(*failed[0])
     return jobs[0]
-
-
-def latest_commits(committed_offsets: DataFrame) -> DataFrame:
-    """The commit in force per (group, topic, partition): latest commit time, larger offset on ties."""
-    return committed_offsets.groupBy("group_id", "topic", "partition").agg(
-        F.max_by("committed_offset", F.struct("commit_ts", "committed_offset")).alias("committed"))

@@ -1,9 +1,9 @@
 """Where converted records go: topic folders, Avro container files and keyed tables.
 
 Without a broker connection, a topic is a folder of Parquet files partitioned by ``topic``
-with the broker record's columns (key, value, headers). Writes overwrite only the topic
-partitions they touch (dynamic partition overwrite), so a retried or repeated run replaces its
-own output instead of adding a second copy. With a broker connector on the class path,
+and ``run``, with the broker record's columns (key, value, headers). A topic holds the records of
+all runs. A run overwrites only its own partitions (dynamic partition overwrite), so a retry
+replaces what it wrote before instead of adding a second copy. With a broker connector on the class path,
 ``write_kafka`` publishes the same rows.
 """
 
@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 TOPIC_ROW = ["topic", "key", "value", "headers"]
+TOPIC_SCHEMA = "key BINARY, value BINARY, headers ARRAY<STRUCT<key: STRING, value: BINARY>>, topic STRING, run STRING"
 
 
-def write_topics(rows: DataFrame, root: str) -> str:
-    """Write (topic, key, value, headers) rows into one folder per topic under ``root``."""
+def write_topics(rows: DataFrame, root: str, run: str = "0") -> str:
+    """Add the (topic, key, value, headers) rows of a run to the topics under ``root``."""
     (
-        rows.select(*TOPIC_ROW)
+        rows.select(*TOPIC_ROW, F.lit(run).alias("run"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic")
+        .partitionBy("topic", "run")
         .parquet(root)
     )
     return root
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """The rows a topic folder holds, with the topic as a column."""
-    return spark.read.parquet(root).where(F.col("topic") == topic).select(*TOPIC_ROW)
+    """The rows a topic holds from all runs, with the topic as a column; none if nothing was published."""
+    return spark.read.schema(TOPIC_SCHEMA).parquet(root).where(F.col("topic") == topic).select(*TOPIC_ROW)
 
 
 def write_kafka(rows: DataFrame, bootstrap_servers: str) -> None:

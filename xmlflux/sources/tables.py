@@ -31,14 +31,6 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "xml_messages")
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The broker dump read as a stream of files, in file order."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, "xml_messages"))
-
-
 class ConfigTables:
     """The three start-up tables of the conversion jobs, read from one data folder."""
 

@@ -22,14 +22,11 @@ from xmlflux.sources.tables import MESSAGE_SCHEMA
 PUBLISHED_ID = ["dest_topic", "src_topic", "src_partition", "src_offset"]
 
 
-def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
-                        file_glob: str | None = None) -> DataFrame:
-    """Broker records arriving as Parquet files in a folder, oldest file first."""
+def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Broker records arriving as Parquet files in a folder or matching a pattern, oldest file first."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
 

@@ -83,15 +83,18 @@ def link_quotations(messages: DataFrame, *, within: str | None = None) -> DataFr
     nearest = F.min(F.struct("level", -F.col("words"), "parent")).alias("best")
     links = quoted.groupBy("id").agg(nearest).select("id", F.col("best.parent").alias("parent"))
     links = keep(links, "replies")
-    # each turn doubles how far up a message knows its ancestors
-    up = links.select("id", F.col("parent").alias("first"), F.lit(1).alias("depth"))
+    # each turn doubles how far up a message knows its ancestors; those that know the first are done
+    waiting, done = links.select("id", F.col("parent").alias("first"), F.lit(1).alias("depth")), None
     while True:
-        above = up.select(F.col("id").alias("first"), F.col("first").alias("higher"), F.col("depth").alias("more"))
-        up = keep(up.join(above, "first", "left"), "ancestors")
-        if up.where("higher is not null").isEmpty():
+        known = waiting if done is None else waiting.union(done)
+        above = known.select(F.col("id").alias("first"), F.col("first").alias("higher"), F.col("depth").alias("more"))
+        up = keep(waiting.join(above, "first", "left").select("id", "first", "depth", "higher", "more"), "ancestors")
+        found = up.where("higher is null").select("id", "first", "depth")
+        done = found if done is None else done.union(found)
+        waiting = up.where("higher is not null").select("id", F.col("higher").alias("first"), (F.col("depth") + F.col("more")).alias("depth"))
+        if waiting.isEmpty():
             break
-        up = up.select("id", F.coalesce("higher", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-    found = parsed.select("id", "own").join(links, "id", "left").join(up.select("id", "first", "depth"), "id", "left")
+    found = parsed.select("id", "own").join(links, "id", "left").join(done, "id", "left")
     depth = F.coalesce("depth", F.lit(0))
     return found.select(
         F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), F.coalesce("first", "id").alias("conversation_id"),

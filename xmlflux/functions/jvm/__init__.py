@@ -31,6 +31,7 @@ FUNCTIONS = {
     "xmlflux_validate": ("xmlflux.jvm.ValidateXml", "struct<reason:string,message:string>"),
     "xmlflux_transform": ("xmlflux.jvm.TransformXml", "struct<result:string,message:string>"),
     "xmlflux_flatten": ("xmlflux.jvm.FlattenXml", "array<struct<name:string,text:string>>"),
+    "xmlflux_parse_error": ("xmlflux.jvm.ParseError", "string"),
     "xmlflux_root_element": ("xmlflux.jvm.RootElement", "struct<root:string,ns:string>"),
     "xmlflux_artefact_problem": ("xmlflux.jvm.ArtefactProblem", "string"),
     "xmlflux_xpath_strings": ("xmlflux.jvm.XPathStrings", "array<string>"),
@@ -124,6 +125,11 @@ def flatten(xml_text: Column) -> Column:
     return F.call_function("xmlflux_flatten", xml_text)
 
 
+def parse_error(xml_text: Column) -> Column:
+    """The parser's error text, with line and column, of text that is not well-formed, else null."""
+    return F.call_function("xmlflux_parse_error", xml_text)
+
+
 def root_element(xml_text: Column) -> Column:
     """STRUCT<root, ns> of the document element; null when not well-formed."""
     return F.call_function("xmlflux_root_element", xml_text)

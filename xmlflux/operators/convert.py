@@ -159,8 +159,7 @@ def _bind_check(schema: RecordSchema) -> Column:
         return F.struct(F.lit(code).alias("code"), message.alias("message"))
 
     return (
-        F.when(F.col("pairs").isNull(), failure(
-            "NOT_XML", F.lit("org.xml.sax.SAXParseException: the stylesheet result is not well-formed XML")))
+        F.when(F.col("pairs").isNull(), failure("NOT_XML", jvm.parse_error(F.col("transformed"))))
         .when(F.size(unknown) > 0, failure(
             "UNKNOWN_FIELD", F.concat(F.lit("org.apache.avro.AvroRuntimeException: Not a valid schema field: "),
                                       unknown[0]["name"])))

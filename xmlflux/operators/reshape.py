@@ -36,7 +36,7 @@ def reshape_xpath(validated: DataFrame, paths: dict[str, str] | None = None) ->
     """Add one string column per field: its path's string-value for valid documents, else null.
 
     All paths are evaluated over a single parse of each document (``jvm.xpath_strings``), with
-    the same XPath engine and results as one ``xpath_string`` call per field.
+    the same results as one ``xpath_string`` call per field.
     """
     paths = ORDER_PATHS if paths is None else paths
     values = F.when(F.col("is_valid"), jvm.xpath_strings(F.col("value_text"), list(paths.values())))

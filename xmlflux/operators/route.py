@@ -156,20 +156,23 @@ FAILURES = [
 ]
 
 
-def route_metrics(jobs: list[Job]) -> list[Column]:
+def route_metrics(jobs: list[Job], by_job: bool = False) -> list[Column]:
     """Running counters of published rows per destination topic, stage and code.
 
     Named ``<dest_topic>|<stage>|<code>`` (empty stage and code for output rows); they ride on
-    the job's own pass through ``DataFrame.observe`` and leave its rows unchanged.
+    the job's own pass through ``DataFrame.observe`` and leave its rows unchanged. With ``by_job``
+    the names start with ``<job>|``, which keeps jobs that share a topic apart.
     """
     metrics = {}
     for j in jobs:
-        metrics[f"{j.output_topic}||"] = (F.col("dest_topic") == j.output_topic) & F.col("stage").isNull()
+        own = F.col("job") == j.name if by_job else F.lit(True)
+        name = f"{j.name}|" if by_job else ""
+        metrics[f"{name}{j.output_topic}||"] = own & (F.col("dest_topic") == j.output_topic) & F.col("stage").isNull()
         for stage, code in FAILURES:
             dests = [j.dead_letter_topic] + ([j.validation_error_topic] if stage == "validate" else [])
             for dest in dests:
-                metrics[f"{dest}|{stage}|{code}"] = (
-                    (F.col("dest_topic") == dest) & (F.col("stage") == stage) & (F.col("code") == code))
+                metrics[f"{name}{dest}|{stage}|{code}"] = (
+                    own & (F.col("dest_topic") == dest) & (F.col("stage") == stage) & (F.col("code") == code))
     return [F.count_if(cond).alias(name) for name, cond in metrics.items()]
 
 
@@ -177,6 +180,7 @@ def observe_routes(published: DataFrame, jobs: list[Job], observation: Observati
     """The same rows, with per-route counters collected while they are written.
 
     Pass an ``Observation`` for batch runs (read ``observation.get`` after the write), or a
-    name for streaming queries (the counters appear in each progress report).
+    name for streaming queries (the counters appear in each progress report). Rows with a ``job``
+    column are counted per job.
     """
-    return published.observe(observation, *route_metrics(jobs))
+    return published.observe(observation, *route_metrics(jobs, by_job="job" in published.columns))

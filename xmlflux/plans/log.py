@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from xmlflux.functions import jvm
 from xmlflux.operators.convert import NOT_XML_1_0, decode_text, unsafe_payload
-from xmlflux.operators.scan import running_max, top_k
+from xmlflux.operators.scan import DEFAULT_BLOCK, running_max, top_k
+from xmlflux.session import scratch_path
 
 RECORD_ID = ["topic", "partition", "offset"]
 HOUR_US = 3600 * 1000 * 1000
@@ -112,23 +113,31 @@ def partition_skew(messages: DataFrame) -> DataFrame:
 def producer_resends(messages: DataFrame) -> DataFrame:
     """Runs of two or more records with equal key and value at consecutive offsets of a partition.
 
-    Keys compare null-safe; values must be non-null and equal. Each record is joined to its
-    predecessor by (topic, partition, offset - 1), an evenly spread equi-join; values compare by
-    byte length and SHA-256 digest, so payloads are not shuffled. Runs are then labelled by a
-    blocked running maximum of run-start offsets and counted with map-side combine, so even a
-    run holding a large share of a partition never sits in one task.
+    Keys compare null-safe; values must be non-null and equal. Each record is compared with its
+    predecessor inside a block of offsets; values compare by byte length and SHA-256 digest, so
+    payloads are read once and never shuffled. Where runs start is kept as a table under the
+    checkpoint folder. Runs are then labelled by a blocked running maximum of run-start offsets and
+    counted with map-side combine, so even a run holding a large share of a partition never sits
+    in one task.
     """
     recs = unique_records(
         messages, "key",
         F.when(F.col("value").isNotNull(),
                F.concat(F.octet_length("value").cast("string"), F.lit(":"), F.sha2("value", 256))).alias("digest"),
     )
-    prev = recs.select("topic", "partition", (F.col("offset") + 1).alias("offset"),
-                       F.col("key").alias("prev_key"), F.col("digest").alias("prev_digest"))
-    same_as_prev = (F.col("prev_digest").isNotNull() & (F.col("digest") == F.col("prev_digest"))
-                    & F.col("key").eqNullSafe(F.col("prev_key")))
-    flagged = recs.join(prev, RECORD_ID, "left").select(
-        *RECORD_ID, F.when(~F.coalesce(same_as_prev, F.lit(False)), F.col("offset")).alias("starts_here"))
+    own = F.floor(F.col("offset") / F.lit(DEFAULT_BLOCK))
+    # the last record of a block is also dealt to the next block, whose first record follows it
+    is_last = F.col("offset") % DEFAULT_BLOCK == DEFAULT_BLOCK - 1
+    dealt = recs.select("*", F.explode(F.when(is_last, F.array(own, own + 1)).otherwise(F.array(own))).alias("block"))
+    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
+    same_as_prev = ((F.lag("offset").over(in_block) == F.col("offset") - 1)
+                    & (F.lag("digest").over(in_block) == F.col("digest"))
+                    & F.lag("key").over(in_block).eqNullSafe(F.col("key")))
+    starts = dealt.withColumn("same", F.coalesce(same_as_prev, F.lit(False))).where(F.col("block") == own).select(
+        *RECORD_ID, F.when(~F.col("same"), F.col("offset")).alias("starts_here"))
+    path = scratch_path(messages.sparkSession, "run-starts")
+    starts.write.parquet(path)
+    flagged = messages.sparkSession.read.schema(starts.schema).parquet(path)
     # each record belongs to the run begun by the latest record at or before it that starts one
     runs = running_max(flagged, ["topic", "partition"], "offset", F.col("starts_here"), "run_start", inclusive=True)
     return (

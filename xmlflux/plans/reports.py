@@ -6,19 +6,22 @@ narrow projections of them, de-duplicated per record where copies could count tw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from xmlflux.operators.jobs import per_job
-from xmlflux.operators.route import DEAD_LETTER, OUTPUT, VALIDATION_ERROR, route_rows
+from xmlflux.operators.route import DEAD_LETTER, OUTPUT, VALIDATION_ERROR, observe_routes, route_rows
 from xmlflux.plans.runs import Run
 
 JOB_RECORD = ["job", "topic", "partition", "offset"]
 
 
-def route_counts(run: Run) -> DataFrame:
-    """Rows published per (job, destination, failure stage, failure code)."""
-    rows = route_rows(run.converted, run.jobs)
+def route_counts(run: Run, observation: Observation | str = "routes") -> DataFrame:
+    """Rows published per (job, destination, failure stage, failure code).
+
+    The same counts are observed under ``observation`` while the report runs, for listeners.
+    """
+    rows = observe_routes(route_rows(run.converted, run.jobs), run.jobs, observation)
     return rows.groupBy("job", "dest_topic", "stage", "code").agg(F.count(F.lit(1)).alias("n"))
 
 

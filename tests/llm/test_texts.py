@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,24 @@ def test_scores_follow_counts_of_training_words(spark, docs):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_copied_words_share_the_probability_of_earlier_ones():
+    texts, scores = [[4, 7, 4, 4, 9], [9], [7, 4, 7]], np.log10(np.linspace(0.1, 0.9, 9))
+    found, at = language_model.with_copies(scores, np.array(sum(texts, [])), np.array([0, 5, 6, 9])), 0
+    for text in texts:
+        for i, word in enumerate(text):
+            p = 10 ** scores[at]
+            assert math.isclose(10 ** found[at], 0.9 * p + 0.1 * text[:i].count(word) / i if i else p)
+            at += 1
+
+
+def test_model_predicts_unseen_texts_better_than_word_counts(spark):
+    scored = language_model.score_texts(spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet"))
+    # counting gives every new word one fixed share, while the model has to spell it
+    known = scored.where("held_out and n_known > 0.95 * n_tokens")
+    n, score, base = known.agg(F.sum("n_tokens"), F.sum("score"), F.sum("base_score")).first()
+    assert n > 1000 and score / n > base / n + 0.1
+
+
 def test_quality_measures_of_small_texts(docs):
     found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     assert found[0][1:6] == (0, 0, 0, 0, 0) and found[0].base_failed and not found[0].kept

@@ -96,11 +96,11 @@ def train(flat: np.ndarray, x: np.ndarray, y: np.ndarray, *, turns: int = 1, rat
     return flat.astype(np.float32)
 
 
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over texts of classes that each begin and end with the end's class.
 
-    Returns what each window reads, the class that follows each place (-1 where another window
-    scores it or the text is over), and the text each window is from.
+    Returns what each window reads, and the class that follows each place (-1 where another window
+    scores it or the text is over).
     """
     counts = np.array([len(t) - 1 for t in texts])
     n = 1 + np.maximum(0, -(-(counts - WINDOW) // STEP))
@@ -112,16 +112,16 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     start = np.cumsum(counts + 1) - counts - 1
     at = np.where(inside, start[which, None] + place, 0)
     new = inside & ((turn == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STEP))
-    return joined[at], np.where(new, joined[np.minimum(at + 1, len(joined) - 1)], -1), which
+    return joined[at], np.where(new, joined[np.minimum(at + 1, len(joined) - 1)], -1)
 
 
 def class_scores(w: Weights, texts: list[np.ndarray], at_once: int = 32) -> np.ndarray:
-    """Log10 probability of each text's classes; every token is scored once.
+    """Log10 probability of every class but each text's first, in the order of the texts.
 
     Few windows are read at once, so that their numbers stay in the processor's cache.
     """
-    x, y, which = windows(texts)
-    total = np.zeros(len(texts))
+    x, y = windows(texts)
+    scores = [np.zeros(0)]
     for i in range(0, len(x), at_once):
         own = y[i : i + at_once]
         new = own >= 0
@@ -129,6 +129,5 @@ def class_scores(w: Weights, texts: list[np.ndarray], at_once: int = 32) -> np.n
         own = own[new]
         found = z[np.arange(len(own)), own].astype(float)
         np.exp(np.minimum(z, 80, out=z), out=z)
-        found -= np.log(z.sum(axis=1))
-        total += np.bincount(np.repeat(which[i : i + at_once], new.sum(axis=1)), found, len(texts))
-    return total / LOG10
+        scores.append(found - np.log(z.sum(axis=1)))
+    return np.concatenate(scores) / LOG10

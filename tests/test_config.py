@@ -1,6 +1,7 @@
 """Job configuration parsing and start-up checks on made-up configuration tables."""
 
 from fixtures import FLAT_AVSC, GOOD_JOB, REGISTRY, doc, message, write_folder
+from xmlflux.plans.trials import validate_records
 from xmlflux.sources.config import check_job_startup, load_job_config, registry_coverage
 from xmlflux.sources.tables import ConfigTables
 
@@ -77,3 +78,24 @@ def test_reports_are_empty_when_no_job_can_start(spark, tmp_dir):
     for name in q.REPORT_COLUMNS:
         assert getattr(q, name)(spark, folder).count() == 0, name
     assert q.convert_all_jobs(spark, folder).count() == 0
+
+
+def test_schemas_include_files_relative_to_themselves(spark, tmp_dir):
+    start, end = '<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema">', "</xs:schema>"
+    digit = '<xs:simpleType name="D"><xs:restriction base="xs:integer"><xs:maxInclusive value="9"/></xs:restriction></xs:simpleType>'
+    body = '<xs:element name="doc"><xs:complexType><xs:sequence><xs:element name="id"/><xs:element name="n" type="D"/></xs:sequence></xs:complexType></xs:element>'
+    include = '<xs:include schemaLocation="{}"/>'.format
+    files = {
+        "xsd/split.xsd": start + include("parts/all.xsd") + body + end,
+        "xsd/parts/all.xsd": start + include("../digit.xsd") + end,
+        "xsd/digit.xsd": start + digit + end,
+        "xsd/lost.xsd": start + include("parts/none.xsd") + body + end,
+        "xsd/outside.xsd": start + include("http://example.invalid/digit.xsd") + body + end,
+    }
+    jobs = {name: _with(GOOD_JOB, xsd_file=f"xsd/{name}.xsd") for name in ("split", "lost", "outside")}
+    rows = [message("in.a", 0, i, "k", doc("a", n=n)) for i, n in enumerate(["9", "10"])]
+    more = spark.createDataFrame([(p, "xsd", c) for p, c in files.items()], "path string, kind string, content string")
+    tables = ConfigTables(spark, write_folder(spark, tmp_dir, rows, jobs=jobs), more)
+    assert {r.job: r.reason for r in check_job_startup(tables).collect()} == {"split": None, "lost": "BAD_XSD", "outside": "BAD_XSD"}
+    checked = validate_records(tables, "split").orderBy("offset").collect()
+    assert [(r.is_valid, r.code) for r in checked] == [(True, None), (False, "INVALID_XML")]

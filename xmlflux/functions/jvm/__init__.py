@@ -111,13 +111,16 @@ def ensure_registered(spark: SparkSession) -> None:
 
 
 def validate(xsd_text: Column, xml_text: Column) -> Column:
-    """STRUCT<reason, message>: reason null when valid, else NOT_WELL_FORMED or SCHEMA_INVALID."""
-    return F.call_function("xmlflux_validate", xsd_text, xml_text)
+    """STRUCT<reason, message>: reason null when valid, else NOT_WELL_FORMED or SCHEMA_INVALID.
+
+    A literal artefact is passed as bytes, which Spark hands over without a copy per record.
+    """
+    return F.call_function("xmlflux_validate", xsd_text.cast("binary"), xml_text)
 
 
 def transform(xslt_text: Column, xml_text: Column) -> Column:
     """STRUCT<result, message>: the serialized result, or the processor's error text."""
-    return F.call_function("xmlflux_transform", xslt_text, xml_text)
+    return F.call_function("xmlflux_transform", xslt_text.cast("binary"), xml_text)
 
 
 def flatten(xml_text: Column) -> Column:

@@ -7,10 +7,12 @@ topic. All routes share one row shape, so a single pass writes every destination
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from xmlflux.functions.avro import branch_arrays, encode_values, frame
+from xmlflux.functions.avro import RecordSchema, branch_arrays, encode_values, frame
 from xmlflux.operators.jobs import per_job
 from xmlflux.sources.config import Job
 
@@ -112,6 +114,23 @@ def encoded_value(jobs: list[Job]) -> Column:
     return frame(F.col("schema_id"), encode_values(values, branches(0), branches(1)))
 
 
+def json_value(jobs: list[Job]) -> Column:
+    """The record of the row's route as UTF-8 text in Avro's JSON encoding, without frame or id."""
+    def record(schema: RecordSchema, values: list[Column]) -> Column:
+        fields = [(v if f.string_branch is None else F.when(v.isNotNull(), F.struct(v.alias("string")))).alias(f.name)
+                  for f, v in zip(schema.fields, values, strict=True)]
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}) if fields else F.lit("{}")
+
+    def for_job(j: Job) -> Column:
+        bound = [F.col("values")[i] for i in range(len(j.output_schema.fields))]
+        error = [F.col("message"), original_key(F.col("key_text"))]
+        return (F.when(F.col("route") == OUTPUT, record(j.output_schema, bound))
+                .when(F.col("route") == VALIDATION_ERROR, record(j.validation_error_schema, error))
+                .otherwise(record(j.dead_letter_schema, error)))
+
+    return per_job(jobs, for_job).cast("binary")
+
+
 def routed_columns() -> list[Column]:
     """Columns of a published row besides its value: destination, source position, key, failure."""
     return [
@@ -133,8 +152,10 @@ def route_rows(converted: DataFrame, jobs: list[Job], extra: list | None = None)
 
 
 def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False,
-                 broker_columns: bool = False) -> DataFrame:
-    """Every published row: destination, source position, key, failure and framed value.
+                 broker_columns: bool = False, encode: Callable[[list[Job]], Column] = encoded_value) -> DataFrame:
+    """Every published row: destination, source position, key, failure and encoded value.
+
+    ``encode`` makes the value: framed Avro, or ``json_value`` for consumers without a registry.
 
     With ``broker_columns`` the rows also carry what a broker record needs: the input key
     bytes (``key_bytes``) and headers. Verbatim copies of one broker record give identical
@@ -143,7 +164,7 @@ def publish_rows(converted: DataFrame, jobs: list[Job], with_job: bool = False,
     collapses in the map-side partial aggregate.
     """
     routed = destination_columns(routes(converted), jobs)
-    cols = (["job"] if with_job else []) + routed_columns() + [encoded_value(jobs).alias("value")]
+    cols = (["job"] if with_job else []) + routed_columns() + [encode(jobs).alias("value")]
     if broker_columns:
         cols += [F.col("key").alias("key_bytes"), "headers"]
     return routed.select(*cols).distinct()

@@ -325,6 +325,14 @@ def convert_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_run(spark, run, "convert-all-jobs", with_job=True)
 
 
+def convert_to_json(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
+    """Run the job with JSON text for values, for consumers without a schema registry; no ids are needed."""
+    started = config.start_job(ConfigTables(spark, data_dir), job, with_ids=False)
+    records = assign_jobs(messages(spark, data_dir), [started])
+    run = Run([started], [], stages.convert(spread_for_parsing(records), [started]), encode=route.json_value)
+    return publish_run(spark, run, "convert-to-json").drop("schema_id")
+
+
 def convert_by_paths(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB) -> DataFrame:
     """The job with its stylesheet replaced by fixed XPath fields; only validation can fail."""
     started, validated = _validated(spark, data_dir, job)
@@ -397,6 +405,31 @@ def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "error_patterns")
 
 
+def stale_keys(spark: SparkSession, data_dir: str, jobs: tuple[str, ...] = (ACCOUNTS_JOB, POSITIONS_JOB)) -> DataFrame:
+    """Keys whose published data is out of date, as every message since the last good one failed.
+
+    For jobs whose messages replace what was known of their key. The narrow outcome of each record
+    is written once, so that records are converted once and no window holds all of a hot key.
+    """
+    started, _ = config.start_jobs(ConfigTables(spark, data_dir), list(jobs))
+    if not started:
+        return spark.createDataFrame([], "job STRING, key STRING, failures BIGINT, first_failed_ts TIMESTAMP, "
+                                         "last_stage STRING, last_code STRING, settled_ts TIMESTAMP")
+    converted = stages.convert(spread_for_parsing(assign_jobs(messages(spark, data_dir), started)), started)
+    settles = F.col("stage").isNull() | F.col("value").isNull()
+    path = scratch_path(spark, "key-outcomes")
+    converted.where(F.col("key_text").isNotNull()).select(
+        "job", F.col("key_text").alias("key"), F.struct("timestamp", *RECORD).alias("at"), settles.alias("settles"),
+        "stage", "code").distinct().write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    settled = outcomes.where("settles").groupBy("job", "key").agg(F.max("at").alias("settled"))
+    failed = outcomes.where("not settles").join(settled, ["job", "key"], "left").where("settled is null or at > settled")
+    last = F.max(F.struct("at", "stage", "code"))
+    return failed.groupBy("job", "key").agg(
+        F.count("*").alias("failures"), F.min("at")["timestamp"].alias("first_failed_ts"), last["stage"].alias("last_stage"),
+        last["code"].alias("last_code"), F.max("settled")["timestamp"].alias("settled_ts"))
+
+
 def resume_from_commits(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB,
                         commit_log: str | None = None) -> DataFrame:
     """Convert only records at or after the job's commit in force per partition, then commit.

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlflux.operators.convert import convert, decode, validate
 from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
-from xmlflux.operators.route import publish_rows
+from xmlflux.operators.route import encoded_value, publish_rows
 from xmlflux.sources.config import ConfigTables, Job, start_job, start_jobs
 from xmlflux.sources.tables import messages
 
@@ -22,9 +23,10 @@ class Run:
     not_started: list[tuple]
     converted: DataFrame
     records: DataFrame | None = None  # the records read, one row per (job, record copy)
+    encode: Callable[[list[Job]], Column] = encoded_value  # makes the published values
 
     def published(self, with_job: bool = False, broker_columns: bool = False) -> DataFrame:
-        return publish_rows(self.converted, self.jobs, with_job=with_job, broker_columns=broker_columns)
+        return publish_rows(self.converted, self.jobs, with_job, broker_columns, self.encode)
 
 
 def run_job(spark: SparkSession, data_dir: str, job: str, records: DataFrame | None = None) -> Run:

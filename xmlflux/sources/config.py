@@ -147,6 +147,12 @@ def check_job_startup(tables: ConfigTables) -> DataFrame:
     return _startup(tables).select("job", "ok", "reason", "detail")
 
 
+def _schema_bundle(schema_files: DataFrame) -> DataFrame:
+    """Path and content of every XSD in turn, for schemas that include others."""
+    files = F.array_sort(F.collect_list(F.concat_ws("\0", "path", "content")))
+    return schema_files.where(F.col("kind") == "xsd").groupBy("kind").agg(F.array_join(files, "\0").alias("bundle"))
+
+
 def _startup(tables: ConfigTables, names: list[str] | None = None) -> DataFrame:
     """Per job: its configuration, the start-up verdict, artefact texts and destination ids.
 
@@ -173,6 +179,9 @@ def _startup(tables: ConfigTables, names: list[str] | None = None) -> DataFrame:
         config.select("job", F.inline(files))
         .where(F.col("path").isNotNull())
         .join(tables.schema_files.select("path", "content"), "path", "left")
+        .join(_schema_bundle(tables.schema_files), "kind", "left")
+        .withColumn("content", F.when(F.col("content").contains("schemaLocation") & F.col("bundle").isNotNull(),
+                                      F.concat_ws("\0", "path", "content", "bundle")).otherwise(F.col("content")))
         .withColumn("problem", F.when(F.col("content").isNotNull() & (F.col("ord") <= 3),
                                       jvm.artefact_problem(F.col("kind"), F.col("content"))))
     )
@@ -240,14 +249,16 @@ class JobCannotStart(RuntimeError):
         self.job, self.reason, self.detail = job, reason, detail
 
 
-def start_jobs(tables: ConfigTables, names: list[str] | None = None) -> tuple[list[Job], list[tuple]]:
+def start_jobs(tables: ConfigTables, names: list[str] | None = None, with_ids: bool = True) -> tuple[list[Job], list[tuple]]:
     """Load every named job (all jobs when None) that passes the start-up checks.
 
     Returns the started jobs and (job, reason, detail) for each job that cannot start. Only the
-    configuration rows of these jobs reach the driver.
+    configuration rows of these jobs reach the driver. Without ``with_ids`` a job also starts
+    when a schema it writes has no registry id, for output that carries none.
     """
     status = _startup(tables, names).collect()
-    failed = [(r.job, r.reason, r.detail) for r in status if not r.ok]
+    starting = [r for r in status if r.ok or (r.reason == "NO_SCHEMA_ID" and not with_ids)]
+    failed = [(r.job, r.reason, r.detail) for r in status if r not in starting]
     if names is not None:
         failed += [(n, "UNKNOWN_JOB", "no property lines") for n in names if n not in {r.job for r in status}]
     jobs = [
@@ -266,14 +277,14 @@ def start_jobs(tables: ConfigTables, names: list[str] | None = None) -> tuple[li
             validation_error_schema_id=r.validation_error_id,
             dead_letter_schema_id=r.dead_letter_id,
         )
-        for r in status if r.ok
+        for r in starting
     ]
     return jobs, failed
 
 
-def start_job(tables: ConfigTables, name: str) -> Job:
+def start_job(tables: ConfigTables, name: str, with_ids: bool = True) -> Job:
     """Load one job, refusing to start when its start-up checks fail."""
-    jobs, failed = start_jobs(tables, [name])
+    jobs, failed = start_jobs(tables, [name], with_ids)
     if failed:
         raise JobCannotStart(*failed[0])
     return jobs[0]

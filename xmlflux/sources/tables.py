@@ -32,11 +32,16 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ConfigTables:
-    """The three start-up tables of the conversion jobs, read from one data folder."""
+    """The three start-up tables of the conversion jobs, read from one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``more_files`` (path, kind, content) come before schema files of the same path, to try out
+    changed schemas and stylesheets.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, more_files: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.more_files = more_files
 
     @property
     def job_properties(self) -> DataFrame:
@@ -44,7 +49,11 @@ class ConfigTables:
 
     @property
     def schema_files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "schema_files")
+        files = read_table(self.spark, self.data_dir, "schema_files")
+        if self.more_files is None:
+            return files
+        kept = files.join(self.more_files, "path", "left_anti").select("path", "kind", "content")
+        return kept.unionByName(self.more_files.select("path", "kind", "content"))
 
     @property
     def schema_registry(self) -> DataFrame:

@@ -38,6 +38,20 @@ def test_scores_follow_counts_of_training_words(spark, docs):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(docs, monkeypatch):
+    scores = lambda: sorted((r.doc_id or -1, r.n_tokens, round(r.score, 3)) for r in language_model.score_texts(docs).collect())
+    whole = scores()
+    monkeypatch.setattr(language_model, "COMMON", 5)
+    for a, b in zip(scores(), whole, strict=True):
+        assert a[:2] == b[:2] and math.isclose(a[2], b[2], rel_tol=1e-4)
+
+
+def test_long_texts_are_drawn_whole():
+    text = b"some words and " * 5000
+    parts = language_model.stretches(text)
+    assert b"".join(parts) == text and len(parts) == 4 and language_model.stretches(b"") == [b""]
+
+
 def test_copied_words_share_the_probability_of_earlier_ones():
     texts, scores = [[4, 7, 4, 4, 9], [9], [7, 4, 7]], np.log10(np.linspace(0.1, 0.9, 9))
     found, at = language_model.with_copies(scores, np.array(sum(texts, [])), np.array([0, 5, 6, 9])), 0

@@ -79,20 +79,20 @@ def gradient(w: Weights, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarra
     return loss, pack(d)
 
 
-def train(flat: np.ndarray, x: np.ndarray, y: np.ndarray, *, turns: int = 1, rate: float = 0.01, batch: int = 64) -> np.ndarray:
-    """Weights after ``turns`` passes over the windows (Adam, with a falling rate)."""
+def train(
+    flat: np.ndarray, x: np.ndarray, y: np.ndarray, *, turn: int = 0, turns: int = 1, rate: float = 0.01, batch: int = 64
+) -> np.ndarray:
+    """Weights after a pass over the windows, the ``turn``-th of ``turns`` (Adam, with a rate that falls over all)."""
     flat, mean, square, step = np.array(flat, np.float32), 0.0, 0.0, 0
-    rng = np.random.default_rng(2)
-    total = turns * -(-len(x) // batch)
-    for _ in range(turns):
-        order = rng.permutation(len(x))
-        for at in range(0, len(x), batch):
-            own = order[at : at + batch]
-            _, d = gradient(unpack(flat), x[own], y[own])
-            step += 1
-            mean, square = 0.9 * mean + 0.1 * d, 0.99 * square + 0.01 * d * d
-            speed = rate * (1 - step / (total + 1))
-            flat = flat - speed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    order = np.random.default_rng(2 + turn).permutation(len(x))
+    total = -(-len(x) // batch)
+    for at in range(0, len(x), batch):
+        own = order[at : at + batch]
+        _, d = gradient(unpack(flat), x[own], y[own])
+        step += 1
+        mean, square = 0.9 * mean + 0.1 * d, 0.99 * square + 0.01 * d * d
+        speed = rate * (1 - (turn + step / (total + 1)) / turns)
+        flat = flat - speed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return flat.astype(np.float32)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from xmlflux.llm.documents import keep
-from xmlflux.llm.mixing import in_mixed_order
+from xmlflux.llm.mixing import mix_sources
 from xmlflux.llm.packing import pack_documents
 from xmlflux.llm.quality import drop_poor
 from xmlflux.llm.similar import drop_near_copies
@@ -31,13 +31,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in an order that interleaves their sources at target weights."""
-    return in_mixed_order(docs)
+    """Documents with their places in an order that interleaves sources at target weights."""
+    return mix_sources(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents, as token ids, and their places in training sequences."""
-    return pack_documents(docs)
+    """Pieces of documents, as token ids, and their places in training sequences, which follow the mix."""
+    return pack_documents(docs, order="mix_position", at_once=1_000_000)
 
 
 STAGES = [

@@ -122,6 +122,20 @@ def test_sources_interleave_within_a_block_of_their_weights(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_sequences_follow_the_order_of_the_mix(spark):
+    # short texts of one source come first, then long ones of another, then short ones again
+    rows = [(i, "word " * (900 if 400 <= i < 800 else 90), i) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long").repartition(5)
+    pieces = packing.pack_documents(docs, order="place", at_once=20_000).collect()
+    assert sorted(p.doc_id for p in pieces) == list(range(1200))
+    found = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert max(abs(i - place) for place, i in enumerate(found)) < 300
+    filled = Counter()
+    for p in pieces:
+        filled[p.sequence_id] += p.length
+    assert max(filled.values()) <= 4096
+
+
 def test_shards_take_their_share_and_few_keys_move(spark):
     keys = spark.range(20_000).select("id", F.lit(1).alias("slot"))
     shards = {f"s{i}": 1.0 for i in range(9)} | {"s9": 2.0}

@@ -78,6 +78,7 @@ def pack_documents(
     spec: str | None = None,
     capacity: int = 4096,
     end_id: int = 2,
+    order: str | None = None,
     at_once: int = 8_000_000,
 ) -> DataFrame:
     """The pieces of all documents and their places in sequences of up to ``capacity`` tokens.
@@ -87,6 +88,10 @@ def pack_documents(
     ``at_once`` tokens at a time, so nothing is shuffled and memory is bounded; windows that
     aren't nearly full are packed again with the tokens that follow. A null or empty text is one
     piece with the end alone; repeated rows are packed as often as they occur.
+
+    With ``order``, a column of distinct numbers from 0 to 2**39, stretches of about ``at_once`` tokens in
+    that order are packed together, and ``sequence_id`` follows the place of each sequence's longest
+    piece. Sequences read by their ids then keep the order of the documents but for such a stretch.
     """
     spec = spec or read_tokenizer()
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -107,9 +112,11 @@ def pack_documents(
                 if not last and sum(x[2] for x in pieces) < FULL * capacity:
                     again += pieces
                     continue
+                # the longest piece is placed first, and lies in no other sequence
+                number = sequence if order is None else (pieces[0][5] << 24) + pieces[0][1] // capacity
                 offset = 0
-                for doc_id, start, length, total, ids in pieces:
-                    rows.append((doc_id, start, length, total, sequence, offset, ids))
+                for doc_id, start, length, total, ids, _ in pieces:
+                    rows.append((doc_id, start, length, total, number, offset, ids))
                     offset += length
                 sequence += 1
             waiting, n_waiting = again, sum(x[2] for x in again)
@@ -121,11 +128,12 @@ def pack_documents(
 
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, own in zip(batch.column(0).to_pylist(), tokenizer(spec).encode(texts), strict=True):
+            places = batch.column(2).to_pylist() if order else [None] * len(texts)
+            for doc_id, place, own in zip(batch.column(0).to_pylist(), places, tokenizer(spec).encode(texts), strict=True):
                 ids = np.append(own, end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
-                    waiting.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
+                    waiting.append((doc_id, start, len(piece), len(ids), piece.tobytes(), place))
                 n_waiting += len(ids)
                 if n_waiting >= at_once:
                     yield from placed(last=False)
@@ -133,4 +141,5 @@ def pack_documents(
                         yield from placed(last=True)
         yield from placed(last=True)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    docs = docs.orderBy(order).select("doc_id", "text", order) if order else docs.select("doc_id", "text")
+    return docs.mapInArrow(run, SCHEMA)

@@ -122,6 +122,17 @@ def test_sources_interleave_within_a_block_of_their_weights(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_uneven_weights_hold_over_long_runs():
+    weights = {f"s{i}": 1.0 for i in range(20)} | {"rare": 0.003, "big": 7.3}
+    slots = mixing.schedule(dict.fromkeys(weights, 20_000), weights)
+    end = slots["big"][-1] + 1  # the first source to run out
+    assert end > 70_000
+    for source, own in slots.items():
+        due = np.array([i for i in own if i < end]) * weights[source] / sum(weights.values())
+        assert np.all(np.abs(due - np.arange(len(due))) <= 1.001), source
+    assert sorted(i for own in slots.values() for i in own) == list(range(20_000 * len(weights)))
+
+
 def test_sequences_follow_the_order_of_the_mix(spark):
     # short texts of one source come first, then long ones of another, then short ones again
     rows = [(i, "word " * (900 if 400 <= i < 800 else 90), i) for i in range(1200)]

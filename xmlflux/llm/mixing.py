@@ -2,86 +2,49 @@
 
 Each source's documents form blocks. A source with weight w gets one slot in every 1/w: its block
 j is released at slot j/w and due by (j+1)/w. Serving the earliest deadline first gives every source its
-share at each moment to within one block. When a source runs out, the rest share its slots by
-their own weights.
+share at each moment to within one block, however long the run: times are exact fractions. When a
+source runs out, the rest share its slots by their own weights.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from fractions import Fraction
+from math import lcm
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from xmlflux.llm.documents import keep
-
 NO_SOURCE = "\0"  # stands for a null source inside the plan
-
-
-def quotas(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Whole slots for each source in a cycle: in proportion, at least one, summing up to ``cycle``."""
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    found = {s: max(1, int(x)) for s, x in exact.items()}
-    over = sum(found.values()) - cycle
-    for s in sorted(exact, key=lambda s: (found[s] - exact[s], s), reverse=over > 0):
-        if over == 0:
-            break
-        if over < 0 or found[s] > 1:
-            found[s] += 1 if over < 0 else -1
-            over += 1 if over < 0 else -1
-    while over:  # many sources with the least share: the largest gives way
-        largest = max(found, key=lambda s: (found[s], s))
-        found[largest] -= 1
-        over -= 1
-    return found
-
-
-def earliest_deadline_first(quota: dict[str, int]) -> list[str]:
-    """The source served in each slot of a cycle."""
-    cycle = sum(quota.values())
-    released: dict[int, list] = {}
-    for source, q in quota.items():
-        for j in range(q):
-            released.setdefault(j * cycle // q, []).append((-(-(j + 1) * cycle // q), source))
-    ready, order = [], []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heapq.heappush(ready, block)
-        deadline, source = heapq.heappop(ready)
-        assert deadline > slot, "a block missed its deadline"
-        order.append(source)
-    return order
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], cycle: int = 1024) -> list[tuple]:
-    """Runs of cycles as (source, first block, end block, first slot, cycle length, slots in the cycle).
-
-    A run lasts until a source has no blocks left, so there are no more runs than sources.
-    """
-    left = {s: n for s, n in blocks.items() if n}
-    done, slot, runs = dict.fromkeys(left, 0), 0, []
-    while left:
-        quota = quotas({s: weights[s] for s in left}, max(cycle, 4 * len(left)))
-        order = earliest_deadline_first(quota)
-        places: dict[str, list[int]] = {s: [] for s in left}
-        for at, source in enumerate(order):
-            places[source].append(at)
-        whole = min(n // quota[s] for s, n in left.items())
-        rest = {s: n - whole * quota[s] for s, n in left.items()}
-        # within the next cycle, the first source to serve its last block ends the run
-        end = min((places[s][n - 1] + 1 if n else 0) for s, n in rest.items() if n < quota[s])
-        for s in list(left):
-            served = whole * quota[s] + sum(at < end for at in places[s])
-            if served:
-                runs.append((s, done[s], done[s] + served, slot, len(order), places[s]))
-            done[s] += served
-            left[s] -= served
-            if not left[s]:
-                del left[s]
-        slot += whole * len(order) + end
-    return runs
+CHUNK = 1024  # blocks of a source in one row of the plan
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """The slot of every block of each source, in order: the earliest deadline is served first."""
+    left = {s for s, n in blocks.items() if n}
+    exact = {s: Fraction(weights[s]) for s in left}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    slots = {s: array("q") for s in left}
+    slot = 0
+    while left:  # until the next source runs out
+        total, start, served = sum(whole[s] for s in left), slot, dict.fromkeys(left, 0)
+        waiting, ready = sorted((0, s) for s in left), []
+        while len(left) == len(served):
+            while waiting and waiting[0][0] <= slot - start:
+                source = heapq.heappop(waiting)[1]
+                heapq.heappush(ready, (-(-(served[source] + 1) * total // whole[source]), source))
+            deadline, source = heapq.heappop(ready)
+            assert deadline > slot - start, "a block missed its deadline"
+            slots[source].append(slot)
+            slot += 1
+            served[source] += 1
+            heapq.heappush(waiting, (served[source] * total // whole[source], source))
+            if len(slots[source]) == blocks[source]:
+                left.remove(source)
+    return slots
 
 
 def mix_sources(
@@ -106,7 +69,7 @@ def mix_sources(
         return docs.drop("mix_position").withColumn("mix_position", F.lit(0).cast("long"))
     given = {NO_SOURCE if s is None else s: w for s, w in (weights or {}).items()}
     share = {s: given.get(s, n**0.7) for s, n in sizes.items()}
-    runs = schedule({s: -(-n // block_rows) for s, n in sizes.items()}, share)
+    slots = schedule({s: -(-n // block_rows) for s, n in sizes.items()}, share)
 
     n_buckets = max(1, sum(sizes.values()) // bucket_rows)
     # the high bits order the buckets, so that they follow each other within a source
@@ -119,27 +82,15 @@ def mix_sources(
     within = Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id")
     ranked = keyed.withColumn("_row", F.row_number().over(within) - 1).join(starts, ["_source", "_bucket"])
     ranked = ranked.withColumn("_row", F.col("_row") + F.col("_before"))
-    names = ("_source", "_from", "_to", "_slot", "_cycle", "_places")
+    chunks = [(s, i // CHUNK, own[i : i + CHUNK].tolist()) for s, own in slots.items() for i in range(0, len(own), CHUNK)]
     table = pa.table(
-        {name: [run[i] for run in runs] for i, name in enumerate(names)},
-        pa.schema([("_source", pa.string()), *((x, pa.int64()) for x in names[1:5]), ("_places", pa.list_(pa.int32()))]),
+        [list(column) for column in zip(*chunks, strict=True)],
+        pa.schema([("_source", pa.string()), ("_chunk", pa.int64()), ("_slots", pa.list_(pa.int64()))]),
     )
     block = F.floor(F.col("_row") / block_rows)
-    in_run = block - F.col("_from")
-    slot = (
-        F.col("_slot")
-        + F.floor(in_run / F.size("_places")) * F.col("_cycle")
-        + F.element_at("_places", (in_run % F.size("_places")).cast("int") + 1)
-    )
-    # at most one row per source and run: as small as the list of sources
-    runs_df = F.broadcast(spark.createDataFrame(table)).alias("runs")
-    placed = ranked.join(
-        runs_df, (ranked["_source"] == F.col("runs._source")) & (block >= F.col("_from")) & (block < F.col("_to"))
-    )
+    # eight bytes for each block of rows
+    plan = F.broadcast(spark.createDataFrame(table))
+    placed = ranked.withColumn("_chunk", F.floor(block / CHUNK)).join(plan, ["_source", "_chunk"])
+    slot = F.element_at("_slots", (block % CHUNK).cast("int") + 1)
     position = (slot * block_rows + F.col("_row") % block_rows).cast("long").alias("mix_position")
-    return placed.select(*(ranked[c] for c in docs.columns if c != "mix_position"), position)
-
-
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All rows and columns of ``docs``, stored in mixed order: each file holds a stretch of it."""
-    return mix_sources(docs, weights).orderBy("mix_position").drop("mix_position")
+    return placed.select(*(c for c in docs.columns if c != "mix_position"), position)

@@ -98,6 +98,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert vectors.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_lists_of_all_near_copies_are_probed_in_uneven_dimensions():
+    rng = np.random.default_rng(8)
+    spread = np.arange(1, 385) ** -1.0  # few directions dominate
+    points = rng.normal(size=(6000, 384)) * spread
+    unit = (points / np.linalg.norm(points, axis=1)[:, None]).astype(np.float32)
+    index = vectors.Index(unit, 60, 0.1**0.5)
+    one, other = np.nonzero(unit @ unit.T >= 0.95)
+    lists = vectors.nearest(unit, index.centres)
+    assert np.count_nonzero(lists[one] != lists[other]) > 1000
+    assert index.probes(unit)[one, lists[other]].all()
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(50, 50)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

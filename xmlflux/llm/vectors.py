@@ -59,15 +59,13 @@ class Index:
     def probes(self, points: np.ndarray) -> np.ndarray:
         """Which lists may hold a near copy of each point, as a table of truth values.
 
-        A near copy lies in another list only beyond the plane between the two centres. Its
-        offset has the length ``reach`` at most, of which a share of about one over the square root
-        of the dimensions points to that plane; four times that is allowed for.
+        A near copy lies in another list only beyond the plane between the two centres, which is
+        ``reach`` away at most. Its offset may point straight there: where few directions dominate, many do.
         """
         own = self.centres[nearest(points, self.centres)]
         apart = lambda x, y: np.maximum(np.sum(x**2, 1)[:, None] + np.sum(y**2, 1) - 2 * x @ y.T, 0)
         nearer = np.sum((points - own) ** 2, axis=1)[:, None]
-        margin = self.reach * min(1.0, 4 / points.shape[1] ** 0.5)
-        return apart(points, self.centres) - nearer <= 2 * margin * np.sqrt(apart(own, self.centres)) + 1e-5
+        return apart(points, self.centres) - nearer <= 2 * self.reach * np.sqrt(apart(own, self.centres)) + 1e-5
 
     def candidates(self, rest: np.ndarray, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which codes may stand for a near copy of each residual: a distance table is looked up."""

@@ -80,6 +80,12 @@ def test_quality_measures_of_small_texts(docs):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_common_words_of_any_script_are_counted(spark):
+    rows = [(i, "यह किताब मेज पर है और वह घर में है " * 3, "hi") for i in range(3)]
+    found = quality.language_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["hi"]
+    assert found[1][0] == "है".encode() and "किताब".encode() in found[1] and abs(found[2].sum() - 1) < 1e-9
+
+
 def test_quality_verdicts_agree_with_labels(spark):
     folder = f"{data_root()}/sf0.01"
     judged = quality.judge_quality(spark.read.parquet(f"{folder}/documents.parquet")).where("not base_failed")

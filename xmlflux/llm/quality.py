@@ -92,11 +92,10 @@ def measure(text: str) -> tuple[bytes, np.ndarray, tuple[int, int, int, int, int
     return data, h, (len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(h))
 
 
-def language_references(docs: DataFrame, common_words: int = 40, min_words: int = 20, max_bytes: int = 4) -> dict[str, tuple]:
+def language_references(docs: DataFrame, common_words: int = 40, min_words: int = 20) -> dict[str, tuple]:
     """Per language: mean character-class shares, its commonest words and their shares.
 
-    The commonest words of a language are short, so only words of up to ``max_bytes`` bytes are
-    counted, over every document; their shares are of all words. Only the finished references reach the driver: per language
+    Words of every length are counted, over every document. Only the finished references reach the driver: per language
     ``common_words`` words and eight shares. Languages are codes, of which a corpus has few.
     """
 
@@ -107,7 +106,7 @@ def language_references(docs: DataFrame, common_words: int = 40, min_words: int
             own, shares = data.split(), class_shares(data)
             if len(own) < min_words or shares[0] + shares[7] < 0.6 or shares[4] + shares[5] > 0.01:
                 continue
-            words[lang or ""].update([w for w in own if len(w) <= max_bytes])
+            words[lang or ""].update(own)
             totals[lang or ""] += [*shares, 1, len(own)]
         rows = [(lang, w, float(n)) for lang, found in words.items() for w, n in found.items()]
         # a word holds no blank, so these keys can't meet one

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmlflux.llm import language_model, licenses, mixing, packing, quality, sharding, similar, suffixes, vectors
+from xmlflux.llm import language_model, licenses, mixing, packing, quality, sharding, similar, suffixes, vectors, warc
+from xmlflux.session import scratch_path
 
 SHARDS = {f"shard-{i:03d}": 1.0 for i in range(64)}
 
@@ -59,3 +60,12 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is by a language model, and by counts of single words."""
     return language_model.score_texts(documents(spark, data_dir))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: what each record holds or refers to."""
+    path = warc.write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), scratch_path(spark, "warc"))
+    return warc.read_warc(spark, path).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"),
+    )

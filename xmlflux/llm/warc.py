@@ -38,12 +38,13 @@ def write_warc(pages: DataFrame, path: str, *, least_bytes: int = 1000) -> str:
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"),
-        F.octet_length(html).alias("size"), F.sha1(F.encode(html, "UTF-8")).alias("digest"),
+        F.octet_length(html).alias("size"), F.unhex(F.sha1(F.encode(html, "UTF-8"))).alias("digest"),
     )
     long = pages.where(F.col("size") >= least_bytes).select("page_id", "digest")
     holders = long.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
     # ids and digests only: a payload that very many pages share isn't moved to one task
     revisits = long.join(holders, "digest").where("page_id <> holder").select("page_id", "digest", "holder").distinct()
+    revisits = keep(revisits, "warc-revisits")  # so that Spark knows its size, and leaves pages where they are if it is small
     response = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(END)
     )
@@ -62,7 +63,7 @@ def write_warc(pages: DataFrame, path: str, *, least_bytes: int = 1000) -> str:
         line("WARC-Record-ID", urn("page_id")),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ssXXX")),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "%0A")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.lower(F.hex("digest")))),
         line("WARC-Refers-To", urn("holder")),
         line("WARC-Profile", F.when(again, F.lit(PROFILE))),
         line("Content-Type", F.lit("application/http; msgtype=response")),

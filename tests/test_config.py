@@ -2,7 +2,7 @@
 
 from fixtures import FLAT_AVSC, GOOD_JOB, REGISTRY, doc, message, write_folder
 from xmlflux.plans.trials import validate_records
-from xmlflux.sources.config import check_job_startup, load_job_config, registry_coverage
+from xmlflux.sources.config import check_job_startup, load_job_config, registry_coverage, start_job
 from xmlflux.sources.tables import ConfigTables
 
 
@@ -55,6 +55,14 @@ def test_registry_coverage_matches_json_not_text(spark, tmp_dir):
     assert rows[("no-id", "output")].ids == 0 and rows[("no-id", "output")].latest_id is None
 
 
+def test_an_id_registered_under_two_versions_counts_once(spark, tmp_dir):
+    registry = REGISTRY + [("out-value", 2, 99, FLAT_AVSC.replace('"t"', '"other"')), ("out-value", 3, 11, FLAT_AVSC)]
+    tables = ConfigTables(spark, write_folder(spark, tmp_dir, [message("in.a", 0, 1, "k", doc("a"))], registry=registry))
+    out = registry_coverage(tables).where("destination = 'output'").first()
+    assert (out.ids, out.schema_id, out.latest_id) == (1, 11, 11)
+    assert start_job(tables, "t-convert").output_schema_id == 11
+
+
 def test_schema_drift_lists_newer_versions_with_field_changes(spark, tmp_dir):
     import json
 

@@ -69,3 +69,17 @@ def top_k(
     )
     overall = Window.partitionBy(*group_cols).orderBy(*order)
     return survivors.withColumn(rank_col, F.row_number().over(overall)).where(F.col(rank_col) <= k)
+
+
+def numbered(df: DataFrame, group_cols: list[str], block_cols: list[str], order_cols: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``: each row's place in its group, from 0, ordered by block and then within it.
+
+    Counts of whole blocks are carried forward, so a group of any size is numbered by many tasks.
+    ``df`` is read twice; rows equal in all of these columns may be numbered in either order.
+    """
+    sizes = df.groupBy(*group_cols, *block_cols).agg(F.count(F.lit(1)).alias("_scan_size"))
+    before = Window.partitionBy(*group_cols).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sizes.select(*group_cols, *block_cols, F.coalesce(F.sum("_scan_size").over(before), F.lit(0)).alias("_scan_carry"))
+    inside = Window.partitionBy(*group_cols, *block_cols).orderBy(*order_cols)
+    ranked = df.withColumn("_scan_rank", F.row_number().over(inside)).join(carry, [*group_cols, *block_cols])
+    return ranked.withColumn(out_col, F.col("_scan_carry") + F.col("_scan_rank") - 1).drop("_scan_carry", "_scan_rank")

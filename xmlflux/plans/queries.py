@@ -28,6 +28,7 @@ from xmlflux.sources import config, sinks
 from xmlflux.sources.tables import ConfigTables, messages, read_table
 from xmlflux.streaming.convert import read_message_stream, start_convert_stream, start_hourly_route_counts
 from xmlflux.streaming.state import merge_latest, upsert_changes
+from xmlflux.streaming.topics import read_log, start_publish_stream
 
 LOG = logging.getLogger(__name__)
 
@@ -534,6 +535,18 @@ def convert_stream(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, fi
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/out").select(*PUBLISHED_COLUMNS)
 
 
+def publish_stream(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, log: str | None = None,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Append the job's messages to lasting topics as a stream, and read all that these hold.
+
+    ``log`` is the topics' folder, which later runs add to; by default a new one.
+    """
+    log = log or scratch_path(spark, "topic-log")
+    start_publish_stream(_stream_source(spark, data_dir, files_per_batch), spark, data_dir, job, log,
+                         scratch_path(spark, "publish-stream")).awaitTermination()
+    return read_log(spark, log)
+
+
 def hourly_route_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream all jobs and count published rows per job, destination and UTC hour of the source record."""
     root = scratch_path(spark, "hourly-route-counts")

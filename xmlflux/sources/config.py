@@ -97,7 +97,7 @@ def _coverage(tables: ConfigTables, config: DataFrame) -> DataFrame:
     matches = (
         written.join(registry, "subject", "left")
         .groupBy("job", "destination", "subject")
-        .agg(F.count_distinct(F.when(F.col("registered_json") == F.col("written_json"), F.col("version"))).alias("ids"),
+        .agg(F.count_distinct(F.when(F.col("registered_json") == F.col("written_json"), F.col("schema_id"))).alias("ids"),
             F.max(F.when(F.col("registered_json") == F.col("written_json"), F.col("schema_id"))).alias("any_id"))
     )
     return matches.join(latest, "subject", "left").select(

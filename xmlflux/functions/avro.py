@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from xmlflux.functions import jvm
+
 _VARINT_BYTES = 5  # zig-zag of a non-negative 32-bit length fits in five 7-bit groups
 
 
@@ -139,6 +141,35 @@ def frame(schema_id: Column, body: Column) -> Column:
     return F.concat(F.unhex(F.lit("00")), F.unhex(F.lpad(F.hex(schema_id.cast("int")), 8, "0")), body)
 
 
+def schema_id_of(value: Column) -> Column:
+    """The schema id in a framed value; null for bytes that are not framed."""
+    framed = (F.octet_length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
+    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("int"))
+
+
+def decode_values(value: Column, schema_id: Column, schemas: dict[int, RecordSchema]) -> Column:
+    """The field values of a framed record, in the order of the schema that wrote it.
+
+    ``schemas`` has the writer schemas by id. Null where the id is unknown or the body isn't a record
+    of its schema.
+    """
+    fields = F.lit(None).cast("string")
+    for number, schema in schemas.items():
+        union = [f"{-2 if f.null_branch is None else f.null_branch}:{f.string_branch}" for f in schema.fields]
+        spec = " ".join("s" if f.string_branch is None else u for f, u in zip(schema.fields, union, strict=True))
+        fields = F.when(schema_id == number, F.lit(spec)).otherwise(fields)
+    return jvm.decode_strings(F.substring(value, F.lit(6), F.octet_length(value)), fields)
+
+
+def decoded_field(values: Column, schema_id: Column, schemas: dict[int, RecordSchema], name: str) -> Column:
+    """One field of decoded values; null where the writer's schema lacks it."""
+    field = F.lit(None).cast("string")
+    for number, schema in schemas.items():
+        if name in schema.field_names:
+            field = F.when(schema_id == number, values[schema.field_names.index(name)]).otherwise(field)
+    return field
+
+
 def canonical_json(text: Column) -> Column:
     """JSON text with insignificant white space and key order removed, for equality tests."""
     return F.to_json(F.try_parse_json(text))

@@ -35,6 +35,10 @@ FUNCTIONS = {
     "xmlflux_root_element": ("xmlflux.jvm.RootElement", "struct<root:string,ns:string>"),
     "xmlflux_artefact_problem": ("xmlflux.jvm.ArtefactProblem", "string"),
     "xmlflux_xpath_strings": ("xmlflux.jvm.XPathStrings", "array<string>"),
+    "xmlflux_decode_strings": ("xmlflux.jvm.DecodeStrings", "array<string>"),
+    "xmlflux_path_profile": ("xmlflux.jvm.PathProfile",
+                             "array<struct<path:string,parent:string,nodes:long,parents:long,least:long,most:long,"
+                             "has_children:boolean,chars:long>>"),
 }
 
 BUILD_DIR_CONF = "spark.xmlflux.jvm.buildDir"
@@ -146,3 +150,16 @@ def artefact_problem(kind: Column, text: Column) -> Column:
 def xpath_strings(xml_text: Column, paths: list[str]) -> Column:
     """ARRAY<STRING> of each path's XPath 1.0 string-value ('' when none), from one parse."""
     return F.call_function("xmlflux_xpath_strings", xml_text, F.lit("\n".join(paths)))
+
+
+def decode_strings(body: Column, fields: Column) -> Column:
+    """ARRAY<STRING> of an Avro record's values; null when the bytes are no such record.
+
+    ``fields`` has "s" for each string field, and "<null branch>:<string branch>" for each union.
+    """
+    return F.call_function("xmlflux_decode_strings", body, fields)
+
+
+def path_profile(xml_text: Column) -> Column:
+    """One entry for each path of elements and attributes in a document; null when not well-formed."""
+    return F.call_function("xmlflux_path_profile", xml_text)

@@ -201,6 +201,37 @@ def undecodable_payloads(messages: DataFrame) -> DataFrame:
     return flags.where(F.col("bad_key") | F.col("bad_value") | F.col("bom")).distinct()
 
 
+def readable_xml() -> Column:
+    """The payload's text where a parser may read it, else null."""
+    text = decode_text(F.col("value"))
+    return F.when(text.isNotNull() & ~unsafe_payload(text) & ~text.rlike(NOT_XML_1_0), text)
+
+
+def profile_xml_paths(messages: DataFrame) -> DataFrame:
+    """How often each element and attribute occurs in a topic's well-formed documents, and how long it gets.
+
+    Paths hold local names, preceded by {namespace} where there is one. Each document is summed up
+    in one pass; only the sums are compared for copies of a record, grouped and shuffled.
+    """
+    jvm.ensure_registered(messages.sparkSession)
+    documents = unique_records(messages, jvm.path_profile(readable_xml()).alias("paths")).where("paths is not null")
+    # an entry without a path counts the documents, which are the parents of root elements
+    whole = F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("parent"), F.lit(1).cast("long").alias("nodes"),
+                     *(F.lit(0).cast("long").alias(c) for c in ("parents", "least", "most")),
+                     F.lit(True).alias("has_children"), F.lit(0).cast("long").alias("chars"))
+    entries = documents.select("topic", F.inline(F.concat("paths", F.array(whole))))
+    paths = entries.groupBy("topic", "path", "parent").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("nodes").alias("occurrences"), F.sum("parents").alias("parents"),
+        F.min("least").alias("least"), F.max("most").alias("max_per_parent"), F.max("has_children").alias("has_children"),
+        F.max("chars").alias("max_chars"))
+    above = paths.select("topic", F.col("path").alias("parent"), F.col("occurrences").alias("all_parents"))
+    # a parent node that holds none makes the least number 0
+    return paths.join(above, ["topic", "parent"]).select(
+        "topic", "path", "documents", "occurrences",
+        F.when(F.col("parents") < F.col("all_parents"), F.lit(0)).otherwise(F.col("least")).cast("long").alias("min_per_parent"),
+        "max_per_parent", "has_children", "max_chars")
+
+
 def root_element_counts(messages: DataFrame) -> DataFrame:
     """Records per topic by the root element's local name and namespace of well-formed payloads."""
     jvm.ensure_registered(messages.sparkSession)

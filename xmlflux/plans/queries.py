@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from xmlflux.functions.avro import encode_record, frame
 from xmlflux.operators import convert as stages
 from xmlflux.operators import route
+from xmlflux.operators.asof import as_known_at
 from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
 from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings
 from xmlflux.operators.reshape import reshape_xpath as reshape_by_paths
 from xmlflux.plans import log, reports
 from xmlflux.plans.runs import Run, run_all_jobs, run_job, validate_all_jobs
-from xmlflux.session import scratch_path
+from xmlflux.session import scratch_path, written
 from xmlflux.sources import config, sinks
 from xmlflux.sources.tables import ConfigTables, messages, read_table
 from xmlflux.streaming.convert import read_message_stream, start_convert_stream, start_hourly_route_counts
@@ -566,6 +567,26 @@ def upsert_latest_records(spark: SparkSession, data_dir: str, job: str = ACCOUNT
     return merge_latest(spark, target or scratch_path(spark, "latest-records"), changes)
 
 
+def orders_with_account(spark: SparkSession, data_dir: str, job: str = ORDERS_JOB, accounts: str = ACCOUNTS_JOB) -> DataFrame:
+    """Each converted order with its account's data as it stood at the order's time.
+
+    The account is the one whose key equals the order's message key; what came later changes nothing.
+    """
+    orders = _run(spark, data_dir, job)
+    orders = orders.converted.where("stage is null").select(
+        *_source(), F.col("key_text").alias("key"), F.col("timestamp").alias("ts"),
+        route.record_struct(orders.jobs[0])["order_id"].alias("order_id")).distinct()
+    run = _run(spark, data_dir, accounts)
+    changes = upsert_changes(run.converted, route.record_struct(run.jobs[0])).select(
+        "key", F.col("src_ts").alias("ts"), F.struct("src_partition", "src_offset", "deleted", "record").alias("change")).distinct()
+    # both are read more than once, and converting is the expensive part
+    found = as_known_at(written(orders, "orders"), written(changes, "account-changes"))
+    account = F.when(~F.col("known.deleted"), F.col("known"))
+    return found.select(
+        "src_topic", "src_partition", "src_offset", "key", "order_id", *(account["record"][c].alias(c) for c in ("name", "city", "email")),
+        account["src_partition"].alias("account_partition"), account["src_offset"].alias("account_offset"))
+
+
 # --- the broker log ---------------------------------------------------------------------------
 
 def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -635,3 +656,8 @@ def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic by root element name and namespace, to find misrouted message types."""
     return log.root_element_counts(messages(spark, data_dir))
+
+
+def profile_xml_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements and attributes of each topic's documents, as the basis for a new job's files."""
+    return log.profile_xml_paths(messages(spark, data_dir))

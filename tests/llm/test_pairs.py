@@ -58,6 +58,18 @@ def test_cutting_repeats_keeps_rows_and_columns(spark):
     assert suffixes.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_only_passages_of_many_words_are_cut(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(n))
+    shared, phrase = words(60), words(40)
+    own = [words(80) for _ in range(6)]
+    texts = [f"{own[0]} {shared} {own[1]}", f"{shared} {own[2]}", f"{own[3]} {phrase}", f"{phrase} {own[4]}", own[5]]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, _row int, _size int")
+    left = {r.doc_id: r for r in suffixes.drop_repeats(docs).collect()}
+    assert [" ".join(left[i].text.split()) for i in range(5)] == [f"{own[0]} {own[1]}", own[2], *texts[2:]]
+    assert all((r._row, r._size) == (1, 2) for r in left.values())
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(2)
     base = [[f"w{rng.randint(0, 999)}" for _ in range(rng.randint(1, 100))] for _ in range(20)]
@@ -110,6 +122,22 @@ def test_lists_of_all_near_copies_are_probed_in_uneven_dimensions():
     assert index.probes(unit)[one, lists[other]].all()
 
 
+def test_vectors_of_every_length_are_linked_in_uneven_dimensions(spark):
+    rng = np.random.default_rng(9)
+    rows, exact = [], {}
+    for width in (64, 96):
+        centres = rng.normal(size=(500, width)) * np.arange(1, width + 1) ** -0.5  # some directions dominate
+        points = (centres[rng.integers(0, 500, 2500)] + rng.normal(size=(2500, width)) * 0.045).astype(np.float32)
+        unit = points / np.linalg.norm(points.astype(float), axis=1)[:, None]
+        exact |= {len(rows) + i: int(n) - 1 for i, n in enumerate(np.sum(unit @ unit.T >= 0.95, axis=1))}
+        rows += [(len(rows) + i, p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame([*rows, (9999, [1.0])], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in vectors.near_vectors(table, list_size=40).collect()}
+    assert found.pop(9999) == 0
+    assert sum(exact.values()) > 5000 and all(found[i] <= n for i, n in exact.items())
+    assert sum(found.values()) >= 0.95 * sum(exact.values())
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(50, 50)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -233,5 +233,5 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with all its columns; rows without text stay."""
     kept = near_copies(docs).where("kept").select(F.col("row").alias("_row")).distinct()
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "left_semi")
-    return rows.dropDuplicates(["_row"]).drop("_row")
+    rows = docs.select(F.struct("*").alias("all"), F.xxhash64("doc_id", "text").alias("_row")).join(kept, "_row", "left_semi")
+    return rows.dropDuplicates(["_row"]).select("all.*")

@@ -1,8 +1,8 @@
 """Repeated passages across a corpus, found with a distributed, sampled suffix array.
 
-A passage is removed wherever a string of ``LENGTH`` bytes that covers it starts more than once.
+A passage is removed wherever a string of a given length that covers it starts more than once.
 Sorting every suffix would move hundreds of times the corpus, so suffixes are sampled by content:
-each window of ``LENGTH`` bytes elects the start of its smallest-hashed gram of ``GRAM`` bytes.
+each window of that length elects the start of its smallest-hashed gram, about a third as long.
 Equal windows elect the same place, so they meet in the order of the sampled suffixes.
 
 1. Every text reports its elected suffixes. Those whose gram occurs once are done with; equal
@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,7 @@ from pyspark.sql import functions as F
 
 from xmlflux.llm.documents import keep
 
-LENGTH = 400
-GRAM = 145
-OFFSETS = LENGTH - GRAM + 1  # windows that can elect one place: offsets fit in a byte
+LENGTH = 400  # bytes of the strings that remove_repeats looks for
 CHUNK = 1 << 20  # window starts handled at a time
 
 _U = np.uint64
@@ -39,6 +38,11 @@ _BASE = 0x9E3779B97F4A7C15
 _POSITION = _U((1 << 24) - 1)
 
 
+def offsets(length: int) -> int:
+    """How many windows of ``length`` bytes can elect one place; their offsets fit in a byte."""
+    return min(256, length * 16 // 25)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[0] = 1
@@ -63,33 +67,34 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - reach)], x[width - reach :]) if reach < width else x
 
 
-def elect(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The elected suffixes of a chunk of at least ``LENGTH`` bytes.
+def elect(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """The elected suffixes of a chunk of at least ``length`` bytes.
 
     Returns gram hashes, hashes of the whole stretch of text their windows cover, the first window
     start, and how far the suffix and the last window start lie behind it.
     """
+    gram = length - offsets(length) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * UP[: len(data)], out=sums[1:])
-    grams = mixed((sums[GRAM:] - sums[:-GRAM]) * DOWN[: len(data) - GRAM + 1])
+    grams = mixed((sums[gram:] - sums[:-gram]) * DOWN[: len(data) - gram + 1])
     # the place in the low bits makes the first of equal grams win
     ranked = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)
-    places = (sliding_min(ranked, OFFSETS) & _POSITION).astype(np.int64)
+    places = (sliding_min(ranked, offsets(length)) & _POSITION).astype(np.int64)
     turns = np.flatnonzero(np.diff(places)) + 1
     first, last = np.append(0, turns), np.append(turns, len(places)) - 1
     at = places[first]
-    stretch = mixed((sums[last + LENGTH] - sums[first]) * DOWN[first])
+    stretch = mixed((sums[last + length] - sums[first]) * DOWN[first])
     shape = ((at - first) << 8) | (last - first)
     return grams[at], mixed(stretch + shape.astype(np.uint64)), first, shape
 
 
-def _elected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _elected(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, sizes, found = [], [], []
         for row, size, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = np.frombuffer(text, np.uint8)
-            for start in range(0, size - LENGTH + 1, CHUNK):
-                gram, span, first, shape = elect(data[start : start + CHUNK + LENGTH - 1])
+            for start in range(0, size - length + 1, CHUNK):
+                gram, span, first, shape = elect(data[start : start + CHUNK + length - 1], length)
                 found.append((gram, span, first + start, shape))
                 rows.append(np.full(len(gram), row))
                 sizes.append(np.full(len(gram), size))
@@ -116,7 +121,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The suffix of each wanted stretch, then what lies before it, backwards: one key to sort by."""
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
@@ -125,7 +130,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = unpack(text)
             for x in wanted:
                 first, at, last = x["first"], x["first"] + (x["shape"] >> 8), x["first"] + (x["shape"] & 255)
-                key = data[at : last + LENGTH] + data[first:at][::-1]
+                key = data[at : last + length] + data[first:at][::-1]
                 out.append((x["gram"], x["span"], x["n"], x["shape"], key))
         if out:
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
@@ -209,26 +214,26 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
             node //= 2
 
 
-def equal_windows(shares: np.ndarray, keys: list[bytes], shapes: np.ndarray, counts: np.ndarray):
+def equal_windows(shares: np.ndarray, keys: list[bytes], shapes: np.ndarray, counts: np.ndarray, length: int = LENGTH):
     """Which windows of sorted suffixes occur twice or more.
 
     Returns (suffix, window) index arrays of the repeated windows, and as (fingerprint, suffix,
     window, known to be repeated) those that may have equals beyond the first or the last suffix.
     """
     back, width = shapes >> 8, shapes & 255
-    rights = LENGTH + width - back
-    before = np.zeros((len(keys), OFFSETS), np.uint8)
+    rights = length + width - back
+    before = np.zeros((len(keys), offsets(length)), np.uint8)
     for i, (key, right) in enumerate(zip(keys, rights, strict=True)):
         before[i, : len(key) - right] = np.frombuffer(key, np.uint8, offset=right)
     left = np.zeros(len(keys), np.uint64)
     found, border = [], []
-    for d in range(OFFSETS):  # d: how far the window starts before its suffix
+    for d in range(offsets(length)):  # d: how far the window starts before its suffix
         if d:
             left = left * _U(_BASE) + _BYTES[before[:, d - 1]]
         own = np.flatnonzero((d <= back) & (d >= back - width))
         if not len(own):
             continue
-        group = np.cumsum(shares < LENGTH - d)
+        group = np.cumsum(shares < length - d)
         prints = mixed(mixed(group[own].astype(np.uint64)) + left[own])
         _, which = np.unique(prints, return_inverse=True)
         total = np.bincount(which, counts[own])[which]
@@ -239,7 +244,7 @@ def equal_windows(shares: np.ndarray, keys: list[bytes], shapes: np.ndarray, cou
             near = np.flatnonzero(group[own] == end)
             if not len(near):
                 continue
-            right = hashlib.blake2b(keys[own[near[0]]][: LENGTH - d], digest_size=8).digest()
+            right = hashlib.blake2b(keys[own[near[0]]][: length - d], digest_size=8).digest()
             name = mixed(left[own[near]] + _U(int.from_bytes(right, "little")))
             _, one = np.unique(name, return_index=True)
             border.append((name[one], own[near][one], windows[near][one], twice[near][one]))
@@ -260,13 +265,13 @@ RUN = "part int, common array<int>, rests binary, lengths array<int>, gram array
 HIT = "gram long, span long, from int, to int, print long, known boolean"
 
 
-def _merged(table: pa.Table) -> pa.Table:
+def _merged(table: pa.Table, length: int) -> pa.Table:
     """Merge the runs of one key range and find its repeated windows."""
     runs = table.to_pylist()
     order: list[tuple[int, int]] = []
     used = [0] * len(runs)
     keys, shares, seen = [], [], set()
-    least = LENGTH
+    least = length
     for run, common, key in merge_runs([decoded(r["common"], r["rests"], r["lengths"]) for r in runs]):
         at = used[run]
         used[run] += 1
@@ -278,10 +283,10 @@ def _merged(table: pa.Table) -> pa.Table:
         order.append((run, at))
         keys.append(key)
         shares.append(least)
-        least = LENGTH
+        least = length
     column = lambda name: np.array([runs[r][name][i] for r, i in order], np.int64)
     gram, span = column("gram"), column("span")
-    (suffix, window), border = equal_windows(np.array(shares), keys, column("shape"), column("n"))
+    (suffix, window), border = equal_windows(np.array(shares), keys, column("shape"), column("n"), length)
     suffix, first, last = _ranges(suffix, window)
     name, at, own, known = border
     blank = pa.nulls(len(suffix), pa.int64())
@@ -294,14 +299,18 @@ def _merged(table: pa.Table) -> pa.Table:
     )
 
 
-def without(data: bytes, parts: list[dict] | None) -> tuple[bytes, int]:
-    """What is left of a text without the given parts, and how many runs these form."""
+def without(data: bytes, parts: list[dict] | None, least_words: int = 0) -> tuple[bytes, int]:
+    """What is left of a text without the given parts, and how many runs these form.
+
+    Runs of fewer than ``least_words`` words stay.
+    """
     left, at, runs = [], 0, []
     for start, end in sorted((x["start"], x["end"]) for x in parts or ()):
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([start, end])
+    runs = [run for run in runs if not least_words or len(data[slice(*run)].split()) >= least_words]
     for start, end in runs:
         left.append(data[at:start])
         at = end
@@ -324,16 +333,16 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_parts(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
-    """The ``_parts`` (start, end) of texts covered by strings that start more than once.
+def repeated_parts(docs: DataFrame, length: int = LENGTH, *, range_size: int = 40_000) -> DataFrame:
+    """The ``_parts`` (start, end) of texts covered by strings of ``length`` bytes that start more than once.
 
     Texts are named by ``_row``, a hash of doc_id and text, and ``_size`` in bytes; parts may overlap.
     Memory is bounded by ``range_size`` distinct suffixes a task and by the longest text. A range
     may end amid equal prefixes, so windows at its ends are compared once more across ranges.
     """
-    texts = _texts(docs).toDF("row", "size", "data").where(F.col("size") >= LENGTH)
+    texts = _texts(docs).toDF("row", "size", "data").where(F.col("size") >= length)
     places = keep(
-        texts.mapInArrow(_elected, "gram long, span long, row long, size int, first int, shape int"),
+        texts.mapInArrow(partial(_elected, length=length), "gram long, span long, row long, size int, first int, shape int"),
         "suffixes",
     )
     stretches = places.groupBy("gram", "span").agg(
@@ -345,7 +354,7 @@ def repeated_parts(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
     )
     keys = keep(
         texts.mapInArrow(_packed, texts.schema).join(wanted, ["row", "size"]).select("data", "wanted")
-        .mapInArrow(_cut, "gram long, span long, n long, shape int, key binary"),
+        .mapInArrow(partial(_cut, length=length), "gram long, span long, n long, shape int, key binary"),
         "suffix-keys",
     )
     # about 32 keys for each range, whatever the size of the corpus
@@ -371,7 +380,7 @@ def repeated_parts(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
                     [x.split()[0] for x in RUN.split(", ")],
                 )
 
-    hits = keep(keys.mapInArrow(runs, RUN).groupBy("part").applyInArrow(_merged, HIT), "suffix-matches")
+    hits = keep(keys.mapInArrow(runs, RUN).groupBy("part").applyInArrow(lambda table: _merged(table, length), HIT), "suffix-matches")
     # windows at the ends of ranges: each range names one at most once
     across = hits.where("print is not null")
     again = across.groupBy("print").count().where("count > 1").select("print")
@@ -380,7 +389,7 @@ def repeated_parts(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
     return (
         places.join(found, ["gram", "span"])
         .select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.struct(
-            (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + LENGTH).alias("end")
+            (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + length).alias("end")
         ).alias("part"))
         .groupBy("_row", "_size").agg(F.collect_set("part").alias("_parts"))  # of one text
     )
@@ -402,9 +411,12 @@ def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
     )
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame, *, length: int = 200, least_words: int = 50) -> DataFrame:
     """``docs`` with the passages that occur elsewhere cut out of ``text``.
 
+    A passage is a stretch of text of at least ``least_words`` words, all of it covered by strings of
+    ``length`` bytes that also start elsewhere. Shorter phrases that documents share stay.
+
     All rows and columns stay; a column ``n_chars`` is counted anew. Bytes left of a character
     that a cut splits go too.
     """
@@ -415,13 +427,14 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             parts = batch.columns[-1].to_pylist()
             texts = [
-                without(t.encode("utf-8", "surrogatepass"), own)[0].decode("utf-8", "ignore") if own else t
+                without(t.encode("utf-8", "surrogatepass"), own, least_words)[0].decode("utf-8", "ignore") if own else t
                 for t, own in zip(batch.column(at).to_pylist(), parts, strict=True)
             ]
             kept = [*batch.columns[:-1]]
             kept[at] = pa.array(texts, kept[at].type)
             yield pa.RecordBatch.from_arrays(kept, columns)
 
-    rows = _texts(docs, *columns).drop("_data").join(repeated_parts(docs), ["_row", "_size"], "left")
-    cut = rows.select(*columns, "_parts").mapInArrow(run, docs.schema)
+    rows = _texts(docs.select(F.struct(*columns).alias("all"), "doc_id", "text"), "all").drop("_data")
+    rows = rows.join(repeated_parts(docs, length), ["_row", "_size"], "left")
+    cut = rows.select("all.*", "_parts").mapInArrow(run, docs.schema)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else cut

@@ -1,9 +1,10 @@
 """Near copies among embeddings, found with product quantisation.
 
 A coarse codebook deals the vectors into inverted lists, and a residual's eight parts are each
-coded by the nearest of 256 patterns. A vector is compared with the codes in all lists that may
-hold a near copy of it, by looking up and adding eight distances; the few codes near enough are
-compared exactly. Both codebooks are fitted on a bounded sample; every vector is indexed.
+coded by the nearest of 256 patterns. A vector is compared with the codes in the lists nearest to it,
+by looking up and adding eight distances; the few codes near enough are compared exactly. Both
+codebooks are fitted on a bounded sample, which also shows how far beyond the nearest list near copies
+are found; every vector is indexed. Vectors of each length have an index of their own.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from xmlflux.llm.documents import keep
 from xmlflux.llm.graph import components, map_groups, stars
 
 PARTS = 8
+LINKS = "a long, b long, links long"
 BLOCK = 1500  # vectors of a list, or vectors compared with it, in one task
 
 
@@ -49,6 +52,7 @@ class Index:
         rest = sample - self.centres[nearest(sample, self.centres)]
         self.columns = np.array_split(np.arange(sample.shape[1]), min(PARTS, sample.shape[1]))
         self.books = [fit(rest[:, c], 256) for c in self.columns]
+        self.margin = self.measured_margin(sample)
 
     def codes(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals, and how far these lie from what their codes stand for."""
@@ -56,16 +60,37 @@ class Index:
         coded = np.concatenate([book[own[:, i]] for i, book in enumerate(self.books)], axis=1)
         return own.astype(np.uint8), np.linalg.norm(rest - coded, axis=1).astype(np.float32)
 
-    def probes(self, points: np.ndarray) -> np.ndarray:
-        """Which lists may hold a near copy of each point, as a table of truth values.
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """How far each point lies from each centre."""
+        apart = np.sum(points**2, 1)[:, None] + np.sum(self.centres**2, 1) - 2 * points @ self.centres.T
+        return np.sqrt(np.maximum(apart, 0))
+
+    def measured_margin(self, sample: np.ndarray) -> float:
+        """How much farther than its own list's centre a point may find that of a near copy's list.
 
-        A near copy lies in another list only beyond the plane between the two centres, which is
-        ``reach`` away at most. Its offset may point straight there: where few directions dominate, many do.
+        Measured on all near copies in the sample. As there may be few, each point also gets a copy made
+        as different as near copies can be, in the direction of another point, and 97 % of these count.
         """
-        own = self.centres[nearest(points, self.centres)]
-        apart = lambda x, y: np.maximum(np.sum(x**2, 1)[:, None] + np.sum(y**2, 1) - 2 * x @ y.T, 0)
-        nearer = np.sum((points - own) ** 2, axis=1)[:, None]
-        return apart(points, self.centres) - nearer <= 2 * self.reach * np.sqrt(apart(own, self.centres)) + 1e-5
+        lists = nearest(sample, self.centres)
+        margin, alike = 0.0, 1 - self.reach**2 / 2
+        for at in range(0, len(sample), 1000):
+            some = sample[at : at + 1000]
+            farther = self.distances(some)
+            farther -= farther.min(axis=1, keepdims=True)
+            margin = max(margin, np.max(farther[:, lists], where=some @ sample.T >= alike - 1e-6, initial=0))
+        own = sample[:4096]
+        ways = np.roll(own, 1, axis=0)
+        ways = ways - np.sum(own * ways, axis=1, keepdims=True) * own
+        ways /= np.linalg.norm(ways, axis=1, keepdims=True) + 1e-9
+        copies = (alike * own + (1 - alike**2) ** 0.5 * ways).astype(np.float32)
+        farther = self.distances(own)
+        made = farther[np.arange(len(own)), nearest(copies, self.centres)] - farther.min(axis=1)
+        return max(margin, float(np.quantile(made, 0.97)))
+
+    def probes(self, points: np.ndarray) -> np.ndarray:
+        """Which lists to look for near copies of each point in, as a table of truth values."""
+        apart = self.distances(points)
+        return apart <= apart.min(axis=1, keepdims=True) + self.margin + 1e-5
 
     def candidates(self, rest: np.ndarray, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which codes may stand for a near copy of each residual: a distance table is looked up."""
@@ -77,52 +102,20 @@ class Index:
         return total <= (self.reach + errors + 1e-3) ** 2
 
 
-def _unit(data: list[bytes]) -> np.ndarray:
+def _unit(data: list[bytes], kind: str) -> np.ndarray:
     """Unit vectors in double precision; scaled first, so that no square overflows."""
-    points = np.frombuffer(b"".join(data), np.float64).reshape(len(data), -1)
+    points = np.frombuffer(b"".join(data), kind).reshape(len(data), -1).astype(np.float64)
     points = points / np.max(np.abs(points), axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def near_vectors(
-    rows: DataFrame, *, similarity: float = 0.95, list_size: int = 400, most_lists: int = 4096, sample: int = 16_384
-) -> DataFrame:
-    """Links between vectors with a cosine of at least ``similarity``, and the groups they form.
-
-    ``rows`` has ``vec_id`` and ``embedding``, an array of numbers; other columns are ignored.
-    Returns for each row ``vec_id``; ``n_links``, other rows linked directly; ``component_id``, the
-    smallest vec_id reachable by links; and ``kept``, whether that is its own.
-
-    Vectors that are null, zero, of another length than most, or hold a null or non-finite number
-    link with nothing. Equal vectors count once in comparisons, whatever their number. The
-    codebooks are fitted on up to ``sample`` vectors, and the number of lists grows with the rows.
-    """
-    spark = rows.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
-    fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.select("vec_id", F.when(fine & F.exists(numbers, lambda x: x != 0), numbers).alias("numbers"))
-    lengths = rows.where("numbers is not null").groupBy(F.size("numbers").alias("length")).count()
-    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    width = most["length"] if most else 0
-
-    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [x and np.array(x, np.float64).tobytes() for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["vec_id", "vector"])
-
-    rows = rows.withColumns({
-        "vec_id": F.col("vec_id").cast("long"), "numbers": F.when(F.size("numbers") == width, F.col("numbers")),
-    })
-    known = keep(rows.mapInArrow(as_bytes, "vec_id long, vector binary").withColumn("node", F.xxhash64("vector")), "vectors")
-    some = known.where("vector is not null")
-    points = keep(some.groupBy("vector", "node").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least")), "points")
-    n_points = points.count()
-    if n_points == 0:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def _links(points: DataFrame, n_points: int, kind: str, similarity: float, list_size: int, most_lists: int, sample: int) -> DataFrame:
+    """(a, b, links) among distinct vectors of one length: ties between nodes, and each node's number of links."""
+    spark = points.sparkSession
     drawn = points.select("vector", "node").orderBy("node").limit(sample).collect()
     reach = (2 - 2 * similarity) ** 0.5
     index = spark.sparkContext.broadcast(
-        Index(_unit([bytes(r.vector) for r in drawn]).astype(np.float32), min(most_lists, -(-n_points // list_size)), reach)
+        Index(_unit([bytes(r.vector) for r in drawn], kind).astype(np.float32), min(most_lists, -(-n_points // list_size)), reach)
     )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +123,7 @@ def near_vectors(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near = _unit(batch.column(0).to_pylist()).astype(np.float32)
+            near = _unit(batch.column(0).to_pylist(), kind).astype(np.float32)
             probe, which = np.nonzero(index.value.probes(near))
             at = np.concatenate([np.arange(len(near)), probe])
             lists = np.concatenate([nearest(near, index.value.centres), which])
@@ -160,7 +153,7 @@ def near_vectors(
         members, probes = ([x for x in group if x[0] is side] for side in (True, False))
         if not members or not probes:
             return
-        book, points, others = index.value, _unit([x[1] for x in members]), _unit([x[1] for x in probes])
+        book, points, others = index.value, _unit([x[1] for x in members], kind), _unit([x[1] for x in probes], kind)
         centre = book.centres[key[0]]
         codes, errors = book.codes(points.astype(np.float32) - centre)
         nodes, own = np.array([x[2] for x in members]), np.array([x[2] for x in probes])
@@ -188,7 +181,43 @@ def near_vectors(
         yield from ((int(a), int(both[f]), 0) for a, f in zip(both, first, strict=True) if both[f] != a)
         yield from ((int(own[i]), int(own[i]), int(links[i])) for i in np.flatnonzero(links))
 
-    links = keep(map_groups(dealt, ["list", "low", "high"], compare, "a long, b long, links long"), "vector-links")
+    return keep(map_groups(dealt, ["list", "low", "high"], compare, LINKS), "vector-links")
+
+
+def near_vectors(
+    rows: DataFrame, *, similarity: float = 0.95, list_size: int = 400, most_lists: int = 4096, sample: int = 16_384
+) -> DataFrame:
+    """Links between vectors with a cosine of at least ``similarity``, and the groups they form.
+
+    ``rows`` has ``vec_id`` and ``embedding``, an array of numbers; other columns are ignored.
+    Returns for each row ``vec_id``; ``n_links``, other rows linked directly; ``component_id``, the
+    smallest vec_id reachable by links; and ``kept``, whether that is its own.
+
+    Only vectors of equal length are linked. Those that are null, zero, or hold a null or non-finite
+    number link with nothing. Equal vectors count once in comparisons, whatever their number. The
+    codebooks are fitted on up to ``sample`` vectors, and the number of lists grows with the rows.
+    """
+    spark = rows.sparkSession
+    single = rows.schema["embedding"].dataType == ArrayType(FloatType())
+    kind = "float32" if single else "float64"
+    numbers = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.when(fine & F.exists(numbers, lambda x: x != 0), numbers).alias("numbers"))
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [x and np.array(x, kind).tobytes() for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["vec_id", "vector"])
+
+    known = keep(rows.mapInArrow(as_bytes, "vec_id long, vector binary").withColumn("node", F.xxhash64("vector")), "vectors")
+    some = known.where("vector is not null")
+    points = keep(some.groupBy("vector", "node").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least")), "points")
+    size = F.octet_length("vector")
+    lengths = points.groupBy(size.alias("size")).count().where("count > 1").collect()
+    links = spark.createDataFrame([], LINKS)
+    for r in lengths:  # as many as there are kinds of embeddings in the table
+        links = links.union(_links(points.where(size == r["size"]), r["count"], kind, similarity, list_size, most_lists, sample))
     total = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = points.drop("vector").join(components(links.select("a", "b")), "node", "left").join(total, "node", "left")
     groups = keep(groups.withColumn("component", F.coalesce("component", "node")), "vector-groups")

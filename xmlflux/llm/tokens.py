@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
 import numpy as np
 
-MOST_WORDS = 600_000  # words remembered at a time, about 120 MB
+MOST_WORDS = 1_200_000  # words remembered at a time, about 240 MB
 CHUNK = 2_000_000  # characters tokenised at a time, unless one text is longer
 
 
@@ -19,6 +20,20 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+# marks after a word, up to white space: the tokenizer parts these from letters and digits anyway
+MARKS = re.compile(rb"[!-/:-@[-`{-~](?<=[A-Za-z0-9].)[!-/:-@[-`{-~]*(?=[ \t-\r]|\Z)")
+
+
+def split(text: str) -> list[bytes]:
+    """The words of a text. They are made alike where that can't change their ids, so fewer must be encoded."""
+    data = text.encode("utf-8", "replace")
+    if b"<|" not in data:  # may begin a special token
+        data = MARKS.sub(rb" \g<0>", data)
+        if b"\xcc" not in data and b"\xcd" not in data:  # accents of their own may join a letter of one case only
+            data = data.lower()
+    return data.split()
+
+
 def normal(word: bytes) -> str:
     """A word composed (NFC) and in lower case, letter by letter."""
     if word.isascii():
@@ -84,7 +99,7 @@ class WordTokenizer:
         while at < len(texts):
             chunk, size = [], 0
             while at < len(texts) and (not chunk or size + len(texts[at]) <= CHUNK):
-                chunk.append(texts[at].encode("utf-8", "replace").split())
+                chunk.append(split(texts[at]))
                 size += len(texts[at])
                 at += 1
             words = [w for own in chunk for w in own]

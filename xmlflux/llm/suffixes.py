@@ -411,7 +411,7 @@ def remove_repeats(docs: DataFrame, *, range_size: int = 40_000) -> DataFrame:
     )
 
 
-def drop_repeats(docs: DataFrame, *, length: int = 200, least_words: int = 50) -> DataFrame:
+def drop_repeats(docs: DataFrame, *, length: int = 250, least_words: int = 50) -> DataFrame:
     """``docs`` with the passages that occur elsewhere cut out of ``text``.
 
     A passage is a stretch of text of at least ``least_words`` words, all of it covered by strings of

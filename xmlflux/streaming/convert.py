@@ -2,8 +2,8 @@
 
 The same stages as the batch jobs run per micro-batch. Progress lives in the query's
 checkpoint, so a stopped query resumes where it left off; the file sink's commit log makes the
-output exactly-once. Verbatim copies of one broker record can arrive in different batches; a
-streaming ``dropDuplicates`` on the published row's identity keeps one set of rows. Event time
+output exactly-once. Verbatim copies of one broker record can arrive in different batches; the
+ranges of source offsets published so far tell them apart (see ``streaming.arrivals``). Event time
 is never used to drop anything, so late records are converted like any other.
 """
 
@@ -18,6 +18,7 @@ from xmlflux.operators.jobs import assign_jobs
 from xmlflux.operators.route import destination_columns, encoded_value, observe_routes, routes, routed_columns
 from xmlflux.sources.config import ConfigTables, Job, start_job, start_jobs
 from xmlflux.sources.tables import MESSAGE_SCHEMA
+from xmlflux.streaming.arrivals import first_arrivals
 
 PUBLISHED_ID = ["dest_topic", "src_topic", "src_partition", "src_offset"]
 
@@ -47,7 +48,8 @@ def start_convert_stream(stream: DataFrame, spark: SparkSession, config_dir: str
     """
     tables = ConfigTables(spark, config_dir)
     jobs = [start_job(tables, job)]
-    rows = published_stream(stream, jobs).drop("job", "timestamp").dropDuplicates(PUBLISHED_ID)
+    rows = published_stream(stream, jobs).drop("job", "timestamp")
+    rows = first_arrivals(rows, PUBLISHED_ID)
     rows = observe_routes(rows, jobs, "routes")
     writer = (
         rows.writeStream.format("parquet")
@@ -68,7 +70,7 @@ def start_hourly_route_counts(stream: DataFrame, spark: SparkSession, config_dir
     (job, destination, hour). Each micro-batch rewrites the complete, updated table.
     """
     jobs, _ = start_jobs(ConfigTables(spark, config_dir))
-    rows = published_stream(stream, jobs).dropDuplicates(["job", *PUBLISHED_ID])
+    rows = first_arrivals(published_stream(stream, jobs).select("job", *PUBLISHED_ID, "timestamp"), ["job", *PUBLISHED_ID])
     counts = rows.groupBy("job", "dest_topic", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"))
     table = counts.select("job", "dest_topic", F.col("w.start").alias("window_start"), "n")

@@ -102,6 +102,12 @@ def test_licence_phrases_and_expressions(spark):
     assert rows[2].labels == "apache,gpl,mit" and rows[2].score == 0.2
 
 
+def test_words_that_name_no_licence_give_no_label():
+    assert licenses.evaluate("see the license file") == (set(), 0.0)
+    assert licenses.evaluate("mit see the license file")[0] == {"mit"}
+    assert licenses.evaluate("(mit or licenseref-own) and gpl-2.0 with some-exception")[0] == {"mit", "licenseref-own", "gpl"}
+
+
 def test_packed_pieces_give_back_every_text(docs):
     whole = tokenizer(read_tokenizer()).whole
     pieces = packing.pack_documents(docs.where("doc_id is not null").distinct()).collect()

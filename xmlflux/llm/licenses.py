@@ -40,8 +40,9 @@ TAG, TAG_WORDS = b"spdx-license-identifier:", "spdx license identifier"
 
 #: How far each label restricts reuse: 0 not at all, 1 completely
 RESTRICTION = {
-    "apache": 0.2, "bsd": 0.2, "cc-by": 0.2, "cc-by-nc": 0.8, "cc-by-nd": 0.8, "cc-by-sa": 0.5, "cc0": 0.1,
-    "gpl": 0.6, "lgpl": 0.4, "mit": 0.2, "mpl": 0.4, "public-domain": 0.1, "reserved": 1.0,
+    "0bsd": 0.1, "agpl": 0.8, "apache": 0.2, "artistic": 0.3, "bsd": 0.2, "cc-by": 0.2, "cc-by-nc": 0.8, "cc-by-nd": 0.8, "cc-by-sa": 0.5, "cc0": 0.1,
+    "cddl": 0.4, "epl": 0.4, "eupl": 0.5, "gpl": 0.6, "isc": 0.2, "lgpl": 0.4, "mit": 0.2, "mpl": 0.4, "ofl": 0.3, "psf": 0.2,
+    "public-domain": 0.1, "reserved": 1.0, "unlicense": 0.1, "wtfpl": 0.1, "zlib": 0.2,
 }
 UNKNOWN = 0.5
 
@@ -102,10 +103,15 @@ def evaluate(expression: str) -> tuple[set[str], float]:
     """Labels named in an expression, and its restriction.
 
     With ``or`` the freer licence may be chosen; ``and`` binds to both; an exception after
-    ``with`` halves the restriction. What isn't an expression counts up to its first fault as
-    a plain list of licences.
+    ``with`` halves the restriction. What isn't an expression counts up to its first fault. Words that
+    are no known licence, nor one's own ("licenseref-"), are such a fault.
     """
-    tokens = re.findall(r"[()]|[a-z0-9.+-]+", expression)
+    tokens: list[str] = []
+    for token in re.findall(r"[()]|[a-z0-9.+-]+", expression):
+        named = label_of(token) in RESTRICTION or token.startswith("licenseref-") or tokens[-1:] == ["with"]
+        if not (named or token in PRECEDENCE or token in "()"):
+            break
+        tokens.append(token)
     while tokens:
         try:
             ordered = postfix(tokens)

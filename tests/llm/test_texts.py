@@ -134,6 +134,13 @@ def test_sources_interleave_within_a_block_of_their_weights(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = spark.range(90).selectExpr("id as doc_id", "'t' as text", "'s' as source", "id as _row", "id + 1 as _source", "id + 2 as column0")
+    mixed = mixing.mix_sources(rows)
+    assert mixed.columns == [*rows.columns, "mix_position"]
+    assert sorted(tuple(r)[:-1] for r in mixed.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
 def test_uneven_weights_hold_over_long_runs():
     weights = {f"s{i}": 1.0 for i in range(20)} | {"rare": 0.003, "big": 7.3}
     slots = mixing.schedule(dict.fromkeys(weights, 20_000), weights)

@@ -61,7 +61,9 @@ def mix_sources(
     """
     spark = docs.sparkSession
     source = F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE))
-    keyed = docs.select(F.struct("*").alias("all"), "doc_id", source.alias("_source"), F.xxhash64("doc_id", "text").alias("_hash"))
+    names = {f"column{i}": c for i, c in enumerate(docs.columns) if c != "mix_position"}  # no name of the table's can clash
+    keyed = docs.select(
+        *(docs[c].alias(n) for n, c in names.items()), "doc_id", source.alias("_source"), F.xxhash64("doc_id", "text").alias("_hash"))
     sizes = {r["_source"]: r["count"] for r in keyed.groupBy("_source").count().collect()}
     if not sizes:
         return docs.drop("mix_position").withColumn("mix_position", F.lit(0).cast("long"))
@@ -91,4 +93,4 @@ def mix_sources(
     placed = ranked.withColumn("_chunk", F.floor(block / CHUNK)).join(plan, ["_source", "_chunk"])
     slot = F.element_at("_slots", (block % CHUNK).cast("int") + 1)
     position = (slot * block_rows + F.col("_row") % block_rows).cast("long").alias("mix_position")
-    return placed.select(*(F.col("all")[c].alias(c) for c in docs.columns if c != "mix_position"), position)
+    return placed.select(*(F.col(n).alias(c) for n, c in names.items()), position)

@@ -141,9 +141,20 @@ def test_mixing_keeps_columns_of_any_name(spark):
     assert sorted(tuple(r)[:-1] for r in mixed.collect()) == sorted(tuple(r) for r in rows.collect())
 
 
+def _slots(blocks, weights):
+    """Every source's slots, from the phases of a schedule."""
+    phases, slots = mixing.schedule(blocks, weights), {}
+    for source, n in blocks.items():
+        own = [p for p in phases if source in p.first]
+        ends = [*(p.first[source] for p in own[1:]), n]
+        slots[source] = [p.start + (b - p.first[source]) // p.quota[source] * p.length + p.slots[source][(b - p.first[source]) % p.quota[source]]
+                         for p, end in zip(own, ends, strict=True) for b in range(p.first[source], end)]
+    return slots
+
+
 def test_uneven_weights_hold_over_long_runs():
     weights = {f"s{i}": 1.0 for i in range(20)} | {"rare": 0.003, "big": 7.3}
-    slots = mixing.schedule(dict.fromkeys(weights, 20_000), weights)
+    slots = _slots(dict.fromkeys(weights, 20_000), weights)
     end = slots["big"][-1] + 1  # the first source to run out
     assert end > 70_000
     for source, own in slots.items():
@@ -152,6 +163,22 @@ def test_uneven_weights_hold_over_long_runs():
     assert sorted(i for own in slots.values() for i in own) == list(range(20_000 * len(weights)))
 
 
+def test_cycles_repeat_without_drift(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CYCLE", 64)
+    blocks, weights = {"a": 3000, "b": 1000, "c": 777, "d": 1}, {"a": 33.0, "b": 20.0, "c": 10.0, "d": 1.0}
+    slots = _slots(blocks, weights)
+    assert sorted(i for own in slots.values() for i in own) == list(range(sum(blocks.values())))
+    assert sum(len(own) for p in mixing.schedule(blocks, weights) for own in p.slots.values()) <= 4 * 66
+    begin, end = slots["d"][0] + 1, slots["b"][-1] + 1  # a, b and c are left
+    for source in "abc":
+        had = np.searchsorted(slots[source], np.arange(begin, end)) - np.searchsorted(slots[source], begin)
+        quota = round(weights[source] / 63 * 64)
+        assert np.all(np.abs(had - np.arange(end - begin) * quota / 64) < 1), source
+    rows = spark.createDataFrame([(i, "t", s) for s, n in blocks.items() for i in range(n)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(rows, weights, block_rows=1, bucket_rows=300).collect()
+    assert {s: sorted(r.mix_position for r in mixed if r.source == s) for s in blocks} == slots
+
+
 def test_sequences_follow_the_order_of_the_mix(spark):
     # short texts of one source come first, then long ones of another, then short ones again
     rows = [(i, "word " * (900 if 400 <= i < 800 else 90), i) for i in range(1200)]

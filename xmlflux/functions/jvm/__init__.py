@@ -39,6 +39,7 @@ FUNCTIONS = {
     "xmlflux_path_profile": ("xmlflux.jvm.PathProfile",
                              "array<struct<path:string,parent:string,nodes:long,parents:long,least:long,most:long,"
                              "has_children:boolean,chars:long>>"),
+    "xmlflux_child_order": ("xmlflux.jvm.ChildOrder", "array<struct<parent:string,before:string,after:string>>"),
 }
 
 BUILD_DIR_CONF = "spark.xmlflux.jvm.buildDir"
@@ -163,3 +164,8 @@ def decode_strings(body: Column, fields: Column) -> Column:
 def path_profile(xml_text: Column) -> Column:
     """One entry for each path of elements and attributes in a document; null when not well-formed."""
     return F.call_function("xmlflux_path_profile", xml_text)
+
+
+def child_order(xml_text: Column) -> Column:
+    """The (parent, before, after) paths of neighbouring children; before and after are '' for text in the parent."""
+    return F.call_function("xmlflux_child_order", xml_text)

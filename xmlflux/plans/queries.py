@@ -15,19 +15,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from xmlflux.functions import jvm
 from xmlflux.functions.avro import encode_record, frame
 from xmlflux.operators import convert as stages
 from xmlflux.operators import route
 from xmlflux.operators.asof import as_known_at
 from xmlflux.operators.jobs import assign_jobs, spread_for_parsing
+from xmlflux.operators.merges import follow_merges
 from xmlflux.operators.reshape import ORDER_PATHS, holdings_long_form as explode_holdings
 from xmlflux.operators.reshape import reshape_xpath as reshape_by_paths
-from xmlflux.plans import log, reports
+from xmlflux.plans import drafts, log, reports
 from xmlflux.plans.runs import Run, run_all_jobs, run_job, validate_all_jobs
 from xmlflux.session import scratch_path, written
 from xmlflux.sources import config, sinks
 from xmlflux.sources.tables import ConfigTables, messages, read_table
 from xmlflux.streaming.convert import read_message_stream, start_convert_stream, start_hourly_route_counts
+from xmlflux.streaming.history import merge_history
 from xmlflux.streaming.state import merge_latest, upsert_changes
 from xmlflux.streaming.topics import read_log, start_publish_stream
 
@@ -587,6 +590,31 @@ def orders_with_account(spark: SparkSession, data_dir: str, job: str = ORDERS_JO
         account["src_partition"].alias("account_partition"), account["src_offset"].alias("account_offset"))
 
 
+def account_history(spark: SparkSession, data_dir: str, job: str = ACCOUNTS_JOB, target: str | None = None) -> DataFrame:
+    """Every state of each key's converted record with its period of validity, for reports as of any time.
+
+    ``target`` is the history table's folder, which later runs add to; by default a new one.
+    """
+    run = _run(spark, data_dir, job)
+    changes = written(upsert_changes(run.converted, route.record_struct(run.jobs[0])), "account-changes")
+    return merge_history(spark, target or scratch_path(spark, "account-history"), changes).select(
+        "key", "valid_from", "valid_to", "record")
+
+
+def resolve_merged_accounts(spark: SparkSession, data_dir: str, job: str = ACCOUNTS_JOB) -> DataFrame:
+    """The account that each merged number now stands for, so that reports can combine their records.
+
+    Merge requests are valid documents that conversion rejects. The last request for an account counts.
+    """
+    _, validated = _validated(spark, data_dir, job)
+    child = "/*/*[local-name()='{}']"
+    texts = jvm.xpath_strings(F.col("value_text"), ["/*/@kind", child.format("account"), child.format("mergedInto"),
+                                                    f"count({child.format('mergedInto')})"])
+    requests = validated.where("is_valid").select("timestamp", "partition", "offset", "topic", texts.alias("t")).where("t[0] = 'MERGE' and t[3] <> '0'")
+    last = F.max(F.struct("timestamp", "partition", "offset", "topic", F.col("t")[2].alias("into")))
+    return follow_merges(requests.groupBy(F.col("t")[1].alias("account")).agg(last["into"].alias("merged_into")))
+
+
 # --- the broker log ---------------------------------------------------------------------------
 
 def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -661,3 +689,8 @@ def root_element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_xml_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements and attributes of each topic's documents, as the basis for a new job's files."""
     return log.profile_xml_paths(messages(spark, data_dir))
+
+
+def draft_job_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First drafts of an XSD, a stylesheet and an Avro schema for the documents of each topic."""
+    return drafts.draft_job_files(messages(spark, data_dir))

@@ -217,3 +217,12 @@ def test_quotes_link_replies_to_what_they_answer(spark):
     assert found[2] == (1, 1, 1, "assistant", "No, I am away then.")
     assert found[3] == (2, 1, 2, "user", "Tuesday?")
     assert found[4] == (None, 4, 0, "user", "Hm.") and found[5] == (None, 5, 0, "user", "")
+
+
+def test_quotes_find_their_conversation_among_equal_messages(spark):
+    # made-up mail: every conversation opens alike, and some go on alike
+    said = lambda c, turn: ["Can you send me the report for this week?", f"Here is report {c % 3} of the finance team", "Thanks, that is all I need"][turn]
+    rows = [(c * 10 + turn, "".join(f"> {said(c, turn - 1)}\n" * (turn > 0)) + said(c, turn)) for c in range(200) for turn in range(3)]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string").repartition(4)).collect()
+    assert {(r.message_id, r.parent_id, r.conversation_id, r.depth) for r in found} == {
+        (c * 10 + turn, c * 10 + turn - 1 if turn else None, c * 10, turn) for c in range(200) for turn in range(3)}

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xmlflux.llm.documents import keep
+from xmlflux.operators.scan import running_max
 
 MARKS = re.compile(r"^\s*((?:>\s?)+)")
 MIN_WORDS = 4  # a shorter line alone doesn't show where it is from
+STRETCHES = 4096  # parts of the time in which those who wrote or quoted one passage are looked through
 
 PARSED = "id long, own string, wrote array<long>, quoted array<struct<level: int, words: int, hash: long>>"
 
@@ -66,22 +68,28 @@ def link_quotations(messages: DataFrame, *, within: str | None = None) -> DataFr
     ``messages`` has a long ``message_id`` that grows with time, and ``text``. Quotes are looked up
     among messages with the same value of the column ``within``, such as a mailing list; without
     it among all. A reply belongs to the message it quotes at the lowest level known, by its longest
-    passage there; if several wrote that, to the earliest. It must be older than the reply.
+    passage there; if several wrote that, to the latest of them before the reply.
 
     Returns ``message_id``, ``parent_id`` (null: starts a conversation), ``conversation_id`` (the
     id of its first message), ``depth`` (replies since then), ``role`` (user and assistant in
     turn) and ``text``; ordered by conversation_id, depth and message_id, they are the dialogue. A null
     text is empty and quotes nothing. A null id has no conversation. Messages repeated with one
-    id share the earliest parent found for it. Other columns are ignored.
+    id share the latest parent found for it. Other columns are ignored.
     """
     scope = F.coalesce(F.col(within).cast("string"), F.lit("")) if within else F.lit("")
     parsed = keep(messages.select(F.col("message_id").cast("long"), "text", scope).mapInArrow(_parse, PARSED), "messages")
     known = parsed.where("id is not null")
-    # one row for each passage, however many messages wrote it
-    wrote = known.select("id", F.explode("wrote").alias("hash")).groupBy("hash").agg(F.min("id").alias("parent"))
-    quoted = known.select("id", F.inline("quoted")).join(wrote, "hash").where("parent < id")
-    nearest = F.min(F.struct("level", -F.col("words"), "parent")).alias("best")
-    links = quoted.groupBy("id").agg(nearest).select("id", F.col("best.parent").alias("parent"))
+    # a message comes after its own quotes, which only older ones can have been the source of
+    wrote = known.select("id", F.explode("wrote").alias("hash")).select(
+        "hash", (F.col("id") * 2).alias("at"), F.col("id").alias("source"), *(F.lit(None).cast(t).alias(c) for c, t in (("id", "long"), ("level", "int"), ("words", "int"))))
+    asked = known.select("id", F.inline("quoted")).select(
+        "hash", (F.col("id") * 2 - 1).alias("at"), F.lit(None).cast("long").alias("source"), "id", "level", "words")
+    first, last = known.agg(F.min("id"), F.max("id")).first()
+    stretch = 2 * ((last or 0) - (first or 0)) // STRETCHES + 1
+    quoted = running_max(wrote.union(asked), ["hash"], "at", F.col("source"), "parent", inclusive=True, block=stretch).where(
+        "id is not null and parent is not null")
+    nearest = F.min(F.struct("level", -F.col("words"), (-F.col("parent")).alias("recent"))).alias("best")
+    links = quoted.groupBy("id").agg(nearest).select("id", (-F.col("best.recent")).alias("parent"))
     links = keep(links, "replies")
     # each turn doubles how far up a message knows its ancestors; those that know the first are done
     waiting, done = links.select("id", F.col("parent").alias("first"), F.lit(1).alias("depth")), None

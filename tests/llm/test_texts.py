@@ -46,6 +46,16 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(docs, monkeypatch)
         assert a[:2] == b[:2] and math.isclose(a[2], b[2], rel_tol=1e-4)
 
 
+def test_weights_are_fitted_on_every_training_word(spark, monkeypatch):
+    # made-up texts of 4,000 words, enough of them that no minimum size takes them all in
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda i: F.concat(F.lit("w"), (i * (F.col("doc_id") + 3)) % 89)))
+    many, kept, keep = spark.range(170).withColumnRenamed("id", "doc_id").withColumn("text", text), {}, language_model.keep
+    monkeypatch.setattr(language_model, "ROUNDS", 1)
+    monkeypatch.setattr(language_model, "keep", lambda df, name: kept.setdefault(name, keep(df, name)))
+    total = language_model.score_texts(many).first().train_tokens
+    assert total > 500_000 and kept["training-classes"].agg(F.sum("words")).first()[0] == total
+
+
 def test_long_texts_are_drawn_whole():
     text = b"some words and " * 5000
     parts = language_model.stretches(text)

@@ -56,6 +56,24 @@ def test_weights_are_fitted_on_every_training_word(spark, monkeypatch):
     assert total > 500_000 and kept["training-classes"].agg(F.sum("words")).first()[0] == total
 
 
+def test_words_are_spelled_as_the_tokenizer_does():
+    own = language_model.speller(read_tokenizer())
+    odd = "kalor kalor,*** kalor' don't 's x9 été, É. İx ŉ ß× ×a cafe\u0301 e\u0301, aа ΑΣ <|endoftext|> a<| है 日本 a\0b".split(" ")
+    ids, starts, counts = own.pieces([w.encode() for w in odd])
+    for word, start, n in zip(odd, starts, counts, strict=True):
+        assert ids[start : start + n].tolist() == own.tokenizer.whole.encode(word, add_special_tokens=False).ids
+
+
+def test_words_with_the_same_letters_are_looked_up_once(monkeypatch):
+    spec, asked, pieces = read_tokenizer(), [], language_model.Speller.pieces
+    monkeypatch.setattr(language_model.Speller, "pieces", lambda own, new: asked.extend(new) or pieces(own, new))
+    even = np.ones(language_model.speller(spec).size)
+    lexicon = language_model.Lexicon(spec, [language_model.END], np.array([1]), np.array([0]), even, even)
+    codes, hashes = lexicon.encode([b"kalor,", b"kalor", b"kalor***", b"kalor,", language_model.END])
+    assert asked == [b"kalor"] and len(set(codes[:4].tolist())) == 1 and codes[4] == 0
+    assert len(hashes) == 4 and hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
+
+
 def test_long_texts_are_drawn_whole():
     text = b"some words and " * 5000
     parts = language_model.stretches(text)
